@@ -1,4 +1,6 @@
-"""Landing-folder readers: batch, incremental, and by path from SQL."""
+"""Landing-folder readers (batch, incremental, by path) and table registration."""
+
+from strata.sources.catalog import ensure_database, register_table, table_comment
 
 from strata.sources.files import (
     all_text,
@@ -12,6 +14,9 @@ from strata.sources.files import (
 )
 
 __all__ = [
+    "ensure_database",
+    "register_table",
+    "table_comment",
     "all_text",
     "file_inventory",
     "infer_schema",

@@ -1,0 +1,81 @@
+"""Joint refresh: incremental runs equal a full refresh; comments are kept."""
+
+from __future__ import annotations
+
+import json
+import os
+
+from strata.plans.pipelines import BookstorePipelines, Landing
+from strata.sources import table_comment
+
+
+def write_json(folder, name, rows):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as fh:
+        for r in rows:
+            fh.write(json.dumps(r) + "\n")
+
+
+def order(i, customer, quantity, books, file):
+    return {
+        "order_id": None if i % 5 == 0 else f"O{i:03d}",
+        "order_timestamp": 1767312000 + i * 3600,
+        "customer_id": customer,
+        "quantity": quantity,
+        "books": books,
+        "landing_file": file,
+    }
+
+
+def change(book, status, time, file, title="T", author="A"):
+    row = {"book_id": book, "row_status": status, "row_time": time, "landing_file": file}
+    if status != "DELETE":
+        row.update(title=title, author=author, category="c", price="10")
+    return row
+
+
+def stage(scratch):
+    # Made-up bookstore inputs for the test, with a repeated customer id.
+    orders_in, books_in, cust_in = (os.path.join(scratch, d) for d in ("orders", "books", "customers"))
+    profile = json.dumps({"first_name": "Ann", "last_name": "Lee", "address": {"country": "France"}})
+    write_json(cust_in, "export.json", [
+        {"customer_id": "C1", "email": "a@x.test", "profile": profile, "updated": 1},
+        {"customer_id": "C1", "email": "a@x.test", "profile": profile.replace("France", "China"), "updated": 2},
+        {"customer_id": "C2", "email": None, "profile": "{bad", "updated": 1},
+    ])
+    b1 = [{"book_id": "B1", "quantity": 1, "subtotal": 10}, {"book_id": "B2", "quantity": 2, "subtotal": 20}]
+    files = [
+        ("o1.json", [order(i, "C1" if i % 2 else "C2", i % 4, b1, "o1") for i in range(1, 9)]),
+        ("o2.json", [order(i, "C3", 1, None, "o2") for i in range(9, 12)]),
+    ]
+    changes = [
+        ("b1.json", [change("B1", "INSERT", "2026-01-01T00:00:00.000Z", "b1"), change("B2", "INSERT", "2026-01-01T00:00:00.000+09:00", "b1")]),
+        ("b2.json", [change("B2", "DELETE", "2026-01-02T00:00:00.000Z", "b2"), change("B1", "UPDATE", "2025-12-31T00:00:00.000Z", "b2", "Old")]),
+    ]
+    return Landing(orders_in, books_in, cust_in), files, changes
+
+
+def counts(pipes):
+    return {r.table_name: r.rows for r in pipes.table_counts().collect()}
+
+
+def test_incremental_equals_full_refresh(spark, scratch):
+    landing, files, changes = stage(scratch)
+    inc = BookstorePipelines(spark, os.path.join(scratch, "inc"), landing, cdc_buckets=4, database="inc_db")
+    for (of, orows), (bf, brows) in zip(files, changes):
+        write_json(landing.orders, of, orows)
+        write_json(landing.books, bf, brows)
+        inc.refresh()
+    inc.refresh()  # nothing new
+    full = BookstorePipelines(spark, os.path.join(scratch, "full"), landing, cdc_buckets=4)
+    full.full_refresh()
+    first_gen = full.generation()
+    full.full_refresh()
+    assert full.generation() != first_gen
+    assert counts(inc) == counts(full)
+    c = counts(full)
+    # C1 has two profile rows, so its three orders with an id give six silver rows.
+    assert c["orders_json_bronze_stream"] == 11 and c["validated_orders_silver"] == 12
+    assert c["current_books"] == 1 and c["book_changes_bronze_stream"] == 4
+    assert [tuple(r) for r in full.table("current_books").collect()] == [("B1", "T", "A", "c", "10")]
+    assert table_comment(spark, "`inc_db`.`customer_lookup_refresh`")

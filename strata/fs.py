@@ -61,6 +61,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders directly under ``path`` (hidden ones skipped)."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(p)
+        if st.isDirectory() and not st.getPath().getName().startswith((".", "_"))
+    )
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -84,3 +96,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work root."""
     return f"{work_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a fresh Parquet folder in the work root; read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files, and
+    every later branch sees the same rows) in one job.  Returns the new
+    DataFrame and the folder, which the caller may delete once done with it.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path

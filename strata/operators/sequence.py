@@ -10,8 +10,9 @@ partition, a size bound fixed by the partition count, so it is broadcast.
 
 The range bounds are sampled per exchange, and the two branches (rows and
 partition heads) are pruned to different columns, so they would not share one
-exchange.  The range-partitioned rows are therefore checkpointed once to the
-shared checkpoint folder, and both branches read that single materialisation.
+exchange.  The range-partitioned rows, with their partition index, are
+therefore written once to the shared work folder, and both branches read that
+single materialisation.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def with_next_sequence(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys] + [F.col(seq)]
-    fs.work_root(spark)  # makes sure a checkpoint folder is configured
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged, _ = fs.materialize(
+        df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "sequence"
+    )
     row = F.struct(*[F.col(k).alias(k) for k in keys], F.col(seq).alias(seq))
     local = Window.partitionBy("_pid").orderBy(*order)
     body = ranged.withColumn("_succ", F.lead(row).over(local))

@@ -1,5 +1,6 @@
 """Relational building blocks: quality rules, change-data capture, lookups."""
 
+from strata.operators.asof import asof_join
 from strata.operators.cdc import ChangeFeed, as_of, deleted_keys, latest_state, scd1, scd2, versions
 from strata.operators.histogram import histogram, histograms
 from strata.operators.lookup import enrich, latest_per_key
@@ -7,6 +8,7 @@ from strata.operators.quality import Rule, expect_or_drop, rule_counts
 from strata.operators.sequence import with_next_sequence
 
 __all__ = [
+    "asof_join",
     "ChangeFeed",
     "Rule",
     "as_of",

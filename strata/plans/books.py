@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import fs
-from strata.functions import change_instant
-from strata.operators import ChangeFeed, Rule, cdc, expect_or_drop
+from strata.functions import change_instant, epoch_to_instant, instant_utc_midnight
+from strata.operators import ChangeFeed, Rule, asof_join, cdc, expect_or_drop
 from strata.plans import inputs
 from strata.plans.orders import customer_lookup, validated_orders
 from strata.plans.reference_sql import BOOK_CHANGES, BOOK_PAYLOAD_DESC, CURRENT_BOOKS, VALIDATED_SILVER, ts_of_instant
@@ -98,6 +98,30 @@ def sales_totals(orders: DataFrame, profiles: DataFrame, current: DataFrame, by:
     )
 
 
+def category_sales_by_day(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Order lines per category and UTC day, by the category current at order time.
+
+    Each book element of an order with an order number is matched (as-of join)
+    to the catalogue version of its book current at the order time; a line
+    whose book had no live version then keeps a null category.
+    """
+    lines = orders.filter(F.col("order_id").isNotNull()).select(
+        epoch_to_instant("order_timestamp").alias("order_time"), F.explode("books").alias("b")
+    )
+    lines = lines.select(
+        F.col("b.book_id").alias("book_id"),
+        "order_time",
+        F.col("b.quantity").alias("quantity"),
+        F.col("b.subtotal").alias("subtotal"),
+    )
+    matched = asof_join(lines, history, ["book_id"], "order_time", "__START_AT", "__END_AT", ["category"])
+    return matched.groupBy("category", instant_utc_midnight("order_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.sum("quantity").cast("long").alias("books_sold"),
+        F.sum("subtotal").cast("long").alias("revenue"),
+    )
+
+
 # --- jobs over a source folder ------------------------------------------------
 
 
@@ -157,6 +181,13 @@ def title_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def daily_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books sold per category per UTC day, by the category at order time."""
+    return category_sales_by_day(
+        inputs.book_orders(spark, source_dir), book_history_of(inputs.book_changes(spark, source_dir))
+    )
+
+
 def author_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per current author of the ordered books."""
     return sales_totals(
@@ -214,3 +245,16 @@ def _sales_totals_sql(by: str) -> str:
 
 TITLE_SALES_TOTALS_SQL = _sales_totals_sql("title")
 AUTHOR_SALES_TOTALS_SQL = _sales_totals_sql("author")
+
+DAILY_CATEGORY_SALES_SQL = f"""
+    WITH lines AS (
+        SELECT b.book_id, make_timestamp(order_timestamp * 1000000) AS t, order_timestamp AS e,
+               b.quantity AS q, b.subtotal AS s
+        FROM (SELECT order_timestamp, unnest(books) AS b FROM book_orders WHERE order_id IS NOT NULL)),
+    h AS ({BOOK_HISTORY_SQL})
+    SELECT h.category, make_timestamp((l.e - ((l.e % 86400) + 86400) % 86400) * 1000000) AS order_date,
+           count(*) AS sale_lines, CAST(sum(l.q) AS BIGINT) AS books_sold, CAST(sum(l.s) AS BIGINT) AS revenue
+    FROM lines l LEFT JOIN h
+      ON l.book_id = h.book_id AND l.t >= h.__START_AT AND (h.__END_AT IS NULL OR l.t < h.__END_AT)
+    GROUP BY ALL
+"""

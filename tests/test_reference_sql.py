@@ -57,3 +57,9 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     src = data_dir(folder)
     assert_same_rows(spark_rows(job(spark, src)), duckdb_rows(src, sql))
+
+
+def test_daily_category_sales(spark):
+    for folder in ("sf0.001", "odd"):
+        src = data_dir(folder)
+        assert_same_rows(spark_rows(books.daily_category_sales(spark, src)), duckdb_rows(src, books.DAILY_CATEGORY_SALES_SQL))

@@ -79,3 +79,5 @@ def test_incremental_equals_full_refresh(spark, scratch):
     assert c["current_books"] == 1 and c["book_changes_bronze_stream"] == 4
     assert [tuple(r) for r in full.table("current_books").collect()] == [("B1", "T", "A", "c", "10")]
     assert table_comment(spark, "`inc_db`.`customer_lookup_refresh`")
+    assert spark.table("`inc_db`.`book_sales`").count() == c["book_sales"]
+    assert spark.table("`inc_db`.`current_books`").count() == 1

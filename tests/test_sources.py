@@ -93,3 +93,21 @@ def test_append_trigger_modes_end_in_same_table(spark, scratch):
     a = sorted(r.x for r in spark.read.parquet(os.path.join(scratch, f"t-{AVAILABLE_NOW}")).collect())
     b = sorted(r.x for r in spark.read.parquet(os.path.join(scratch, f"t-{PROCESSING_TIME}")).collect())
     assert a == b == [1, 2]
+
+
+def test_overwritten_table_is_not_a_stream_source(spark, scratch):
+    from strata.plans.medallion_stream import table_stream
+
+    path = os.path.join(scratch, "mv")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(ValueError):
+        table_stream(spark, path)
+
+
+def test_file_inventory_counts_rows_per_file(spark, scratch):
+    from strata.sources import file_inventory
+
+    landing = os.path.join(scratch, "in")
+    spark.range(5).coalesce(1).write.parquet(landing)
+    rows = file_inventory(spark, landing).collect()
+    assert len(rows) == 1 and rows[0].rows == 5 and rows[0].file_name.endswith(".parquet")

@@ -49,7 +49,7 @@ def test_worked_example_scd2(spark):
 
 
 def brute_force(rows):
-    """Reference semantics in plain Python (no ties at one sequence)."""
+    """Expected results in plain Python (no ties at one sequence)."""
     by_key = {}
     for k, name, city, op, seq in set(rows):
         if seq is None:
@@ -78,7 +78,7 @@ def random_feed(seed: int, keys: int = 12, n: int = 300):
         name = None if op == "DELETE" else rng.choice(["a", "b", "c", "ｂ", " d "])
         rows.append((k, name, rng.choice(["x", "y", None]), op, seq))
     rows += rows[:20]  # exact repeats (redelivery)
-    # Keep one row per (key, sequence) so the reference needs no tie rule.
+    # Keep one row per (key, sequence) so the plain-Python check needs no tie rule.
     seen, out = set(), []
     for r in rows:
         if (r[0], r[4]) not in seen or r[4] is None:

@@ -41,13 +41,15 @@ def customer_lookup(profiles: DataFrame) -> DataFrame:
     )
 
 
-def enriched_orders(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+def enriched_orders(orders: DataFrame, profiles: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Medallion silver: inner join to customers, ``quantity > 0``.
 
-    Works on a batch or a streaming ``orders``.
+    Works on a batch or a streaming ``orders``.  ``lookup`` may pass an already
+    parsed ``customer_lookup(profiles)``.
     """
     positive = orders.filter(F.col("quantity") > 0)
-    joined = enrich(positive, customer_lookup(profiles).drop("country"), "customer_id", "inner")
+    parsed = customer_lookup(profiles) if lookup is None else lookup
+    joined = enrich(positive, parsed.select("customer_id", "f_name", "l_name"), "customer_id", "inner")
     return joined.select(
         "order_id",
         "quantity",

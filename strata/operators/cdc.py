@@ -106,9 +106,10 @@ def scd2_from_versions(
     start: str = "__START_AT",
     end: str = "__END_AT",
     keep_deletes: bool = False,
+    scratch: list[str] | None = None,
 ) -> DataFrame:
     """History rows from ``versions`` output (skew-safe successor lookup)."""
-    linked = with_next_sequence(vers, feed.keys, SEQ, out="_next")
+    linked = with_next_sequence(vers, feed.keys, SEQ, out="_next", scratch=scratch)
     if not keep_deletes:
         linked = linked.filter(~F.col(DELETED))
     cols = [*feed.keys, *feed.payload, F.col(SEQ).alias(start), F.col("_next").alias(end)]

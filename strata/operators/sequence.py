@@ -29,17 +29,22 @@ def with_next_sequence(
     seq: str,
     out: str = "next_seq",
     partitions: int | None = None,
+    scratch: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out``: the next greater ``seq`` of the same key, or null.
 
-    ``(keys, seq)`` must be unique and non-null in ``df``.
+    ``(keys, seq)`` must be unique and non-null in ``df``.  The folder written
+    to cut the lineage is appended to ``scratch`` when given, so a caller that
+    has finished with the result can delete it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys] + [F.col(seq)]
-    ranged, _ = fs.materialize(
+    ranged, path = fs.materialize(
         df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "sequence"
     )
+    if scratch is not None:
+        scratch.append(path)
     row = F.struct(*[F.col(k).alias(k) for k in keys], F.col(seq).alias(seq))
     local = Window.partitionBy("_pid").orderBy(*order)
     body = ranged.withColumn("_succ", F.lead(row).over(local))

@@ -188,6 +188,17 @@ def daily_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def book_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalogue version with its price as a number.
+
+    Prices arrive as text: padded values are trimmed, ``12.00`` reads as 12,
+    and text that is not a number (``N/A``, empty) gives a null amount.
+    """
+    history = book_history_of(inputs.book_changes(spark, source_dir))
+    amount = F.trim(F.col("price")).try_cast("decimal(18,2)")
+    return history.select("book_id", "title", "price", amount.alias("price_amount"), "__START_AT", "__END_AT")
+
+
 def author_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per current author of the ordered books."""
     return sales_totals(
@@ -258,3 +269,8 @@ DAILY_CATEGORY_SALES_SQL = f"""
       ON l.book_id = h.book_id AND l.t >= h.__START_AT AND (h.__END_AT IS NULL OR l.t < h.__END_AT)
     GROUP BY ALL
 """
+
+BOOK_PRICE_HISTORY_SQL = f"""
+    SELECT book_id, title, price, TRY_CAST(trim(price) AS DECIMAL(18, 2)) AS price_amount, __START_AT, __END_AT
+    FROM ({BOOK_HISTORY_SQL})
+"""

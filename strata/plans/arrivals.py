@@ -22,6 +22,7 @@ from strata.plans.reference_sql import BOOK_CHANGES
 
 
 def live_books_per_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per change file in name order: its changes, bronze rows so far, live books after it."""
     changes = inputs.book_changes(spark, source_dir)
     status = F.col("row_status")
     per_file = changes.groupBy("landing_file").agg(

@@ -17,6 +17,7 @@ from strata.plans.orders import valid_order_number, customer_lookup, validated_o
 
 
 def expectation_drop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows passed and dropped by each quality rule, counted while writing its dataset."""
     root = fs.new_run_folder(spark, "expectation_drop_counts")
     orders_obs = Observation("valid_order_number")
     silver, _ = validated_orders(

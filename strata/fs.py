@@ -61,6 +61,17 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (a folder, a file or a glob) holds a visible file."""
+    p, fs = _path(spark, path)
+    for st in fs.globStatus(p) or []:
+        children = [st] if st.isFile() else fs.listStatus(st.getPath())
+        for child in children:
+            if child.isFile() and not child.getPath().getName().startswith((".", "_")):
+                return True
+    return False
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (hidden ones skipped)."""
     p, fs = _path(spark, path)

@@ -54,7 +54,7 @@ def all_text(schema: T.StructType) -> T.StructType:
 
 def infer_schema(spark: SparkSession, path: str, fmt: str, **options) -> T.StructType:
     """Infer the schema of the files now in ``path``; an empty folder is an error."""
-    if not fs.list_files(spark, path):
+    if not fs.has_files(spark, path):
         raise FileNotFoundError(f"no files to infer a schema from in {path}")
     return read_files(spark, path, fmt, **options).schema
 

@@ -33,6 +33,7 @@ CASES = {
     "customer_profile_history": (customers.customer_profile_history, customers.CUSTOMER_PROFILE_HISTORY_SQL),
     "profile_json_fields": (customers.profile_json_fields, customers.PROFILE_JSON_FIELDS_SQL),
     "customer_country_moves": (customers.customer_country_moves, customers.CUSTOMER_COUNTRY_MOVES_SQL),
+    "monthly_customer_retention": (customers.monthly_customer_retention, customers.MONTHLY_CUSTOMER_RETENTION_SQL),
     "book_price_history": (books.book_price_history, books.BOOK_PRICE_HISTORY_SQL),
     "order_time_conversion": (order_checks.order_time_conversion, order_checks.ORDER_TIME_CONVERSION_SQL),
     "order_book_lines": (order_checks.order_book_lines, order_checks.ORDER_BOOK_LINES_SQL),

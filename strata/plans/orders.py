@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata import fs
 from strata.functions import epoch_to_instant, instant_utc_midnight, profile_columns, with_audit_columns
-from strata.operators import Rule, enrich, expect_or_drop, latest_per_key, salted_enrich
+from strata.operators import Rule, expect_or_drop, latest_per_key, salted_enrich
 from strata.plans import inputs
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, VALIDATED_SILVER, epoch_day, epoch_ts
 

@@ -199,6 +199,37 @@ def book_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.select("book_id", "title", "price", amount.alias("price_amount"), "__START_AT", "__END_AT")
 
 
+def author_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, books and order lines per current author per UTC month.
+
+    Book elements of orders with an order number and a time are reduced per
+    (book, month) before the single join to the current catalogue, so a
+    bestseller costs one row per month; sales of deleted books drop out and
+    a retitled or re-authored book counts for its current author.
+    """
+    orders = inputs.book_orders(spark, source_dir).filter(
+        F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull()
+    )
+    utc_day = F.date_from_unix_date(F.floor(F.col("order_timestamp") / 86400).cast("int"))
+    month = F.make_date(F.year(utc_day), F.month(utc_day), F.lit(1)).alias("month")
+    per_book = (
+        orders.select(month, F.explode("books").alias("b"))
+        .groupBy(F.col("b.book_id").alias("book_id"), "month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("b.quantity").alias("books"),
+            F.sum("b.subtotal").alias("revenue"),
+        )
+    )
+    current = current_books_of(inputs.book_changes(spark, source_dir)).select("book_id", "author")
+    matched = per_book.join(current, "book_id", "inner")
+    return matched.groupBy("author", "month").agg(
+        F.sum("revenue").cast("long").alias("revenue"),
+        F.sum("books").cast("long").alias("books_sold"),
+        F.sum("lines").cast("long").alias("sale_lines"),
+    )
+
+
 def author_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per current author of the ordered books."""
     return sales_totals(
@@ -274,3 +305,14 @@ BOOK_PRICE_HISTORY_SQL = f"""
     SELECT book_id, title, price, TRY_CAST(trim(price) AS DECIMAL(18, 2)) AS price_amount, __START_AT, __END_AT
     FROM ({BOOK_HISTORY_SQL})
 """
+
+AUTHOR_REVENUE_BY_MONTH_SQL = f"""
+    WITH e AS (
+        SELECT DATE '1970-01-01' + CAST(floor(order_timestamp / 86400) AS INTEGER) AS d, unnest(books) AS b
+        FROM book_orders WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL)
+    SELECT c.author, make_date(year(e.d), month(e.d), 1) AS month,
+           CAST(sum(e.b.subtotal) AS BIGINT) AS revenue, CAST(sum(e.b.quantity) AS BIGINT) AS books_sold,
+           count(*) AS sale_lines
+    FROM e JOIN ({CURRENT_BOOKS}) c ON e.b.book_id = c.book_id
+    GROUP BY ALL
+"""

@@ -72,6 +72,12 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a Hadoop glob pattern."""
+    p, fs = _path(spark, pattern)
+    return sorted(st.getPath().toString() for st in (fs.globStatus(p) or []))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (hidden ones skipped)."""
     p, fs = _path(spark, path)

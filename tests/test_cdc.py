@@ -124,3 +124,23 @@ def test_next_sequence_hot_key_spans_partitions(spark):
         for i, s in enumerate(seqs):
             expected[(k, s)] = seqs[i + 1] if i + 1 < len(seqs) else None
     assert got == expected
+
+
+def test_open_versions_equal_current_state_and_never_overlap(spark):
+    from pyspark.sql import Window
+
+    from strata.plans import books, inputs
+    from tests.conftest import data_dir
+
+    changes = inputs.book_changes(spark, data_dir("odd"))
+    history = books.book_history_of(changes)
+    current = books.current_books_of(changes)
+    open_rows = history.filter(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
+    assert Counter(map(tuple, open_rows.collect())) == Counter(map(tuple, current.collect()))
+    w = Window.partitionBy("book_id").orderBy("__START_AT")
+    overlaps = history.withColumn("next_start", F.lead("__START_AT").over(w)).filter(
+        F.col("__END_AT").isNull() & F.col("next_start").isNotNull()
+        | (F.col("next_start") < F.col("__END_AT"))
+        | (F.col("__END_AT") <= F.col("__START_AT"))
+    )
+    assert overlaps.count() == 0

@@ -1,15 +1,15 @@
 """Pass and drop counts of the named quality rules.
 
-The counts are observed while the rule filters its dataset (no second scan):
-the validated silver is written with ``valid_order_number`` observed, and the
-current catalogue with ``valid_book_number`` observed.
+The counts are observed while the rule filters its dataset (no second scan).
+The report runs each dataset's filtering pass into Spark's no-op sink, so
+nothing is stored twice; the pipelines observe the same rules on their real
+writes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from strata import fs
 from strata.operators import cdc, rule_counts
 from strata.plans import inputs
 from strata.plans.books import book_feed, valid_book_number, valid_changes
@@ -18,17 +18,16 @@ from strata.plans.orders import valid_order_number, customer_lookup, validated_o
 
 def expectation_drop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows passed and dropped by each quality rule, counted while writing its dataset."""
-    root = fs.new_run_folder(spark, "expectation_drop_counts")
     orders_obs = Observation("valid_order_number")
     silver, _ = validated_orders(
         inputs.book_orders(spark, source_dir),
         customer_lookup(inputs.customer_profiles(spark, source_dir)),
         orders_obs,
     )
-    silver.write.parquet(f"{root}/validated_orders_silver")
+    silver.write.format("noop").mode("overwrite").save()
     books_obs = Observation("valid_book_number")
     current = cdc.scd1(valid_changes(inputs.book_changes(spark, source_dir), books_obs), book_feed())
-    current.write.parquet(f"{root}/current_books")
+    current.write.format("noop").mode("overwrite").save()
     rows = [
         (name, "validated_orders_silver", passed, dropped)
         for name, passed, dropped in rule_counts(orders_obs.get, [valid_order_number()])

@@ -49,3 +49,36 @@ def rule_counts(metrics: dict, rules: list[Rule]) -> list[tuple[str, int, int]]:
         passed = int(metrics.get(f"passed__{r.name}", 0))
         out.append((r.name, passed, total - passed))
     return out
+
+
+METRICS_SCHEMA = "rule string, dataset string, batch_id bigint, passed bigint, dropped bigint"
+
+
+def write_rule_counts(spark, path: str, dataset: str, batch_id: int, metrics: dict, rules: list[Rule]) -> None:
+    """Store one batch's pass/drop counts; a replayed batch replaces its own rows."""
+    rows = [(name, dataset, int(batch_id), p, d) for name, p, d in rule_counts(metrics, rules)]
+    (
+        spark.createDataFrame(rows, METRICS_SCHEMA)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dataset", "batch_id")
+        .parquet(path)
+    )
+
+
+def stream_rule_counts(spark, path: str, dataset: str, query, observation: str, rules: list[Rule]) -> None:
+    """Store the counts a streaming query observed under ``observation``, per batch."""
+    for progress in query.recentProgress:
+        observed = (progress.observedMetrics or {}).get(observation)
+        if observed is not None:
+            write_rule_counts(spark, path, dataset, progress.batchId, observed.asDict(), rules)
+
+
+def rule_totals(spark, path: str):
+    """Passed and dropped rows per rule and dataset, over all stored batches."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df.groupBy("rule", "dataset").agg(
+        F.sum("passed").cast("long").alias("passed"), F.sum("dropped").cast("long").alias("dropped")
+    )

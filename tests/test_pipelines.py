@@ -81,3 +81,7 @@ def test_incremental_equals_full_refresh(spark, scratch):
     assert table_comment(spark, "`inc_db`.`customer_lookup_refresh`")
     assert spark.table("`inc_db`.`book_sales`").count() == c["book_sales"]
     assert spark.table("`inc_db`.`current_books`").count() == 1
+    report = {(r.rule, r.dataset): (r.passed, r.dropped) for r in inc.quality_report().collect()}
+    # 11 orders, 2 without an order number; C1 has two profile rows (3 of its orders have an id).
+    assert report[("valid_order_number", "validated_orders_silver")] == (12, 2 + 1)
+    assert report[("valid_book_number", "current_books")] == (4, 0)

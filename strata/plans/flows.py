@@ -72,7 +72,7 @@ class Landing:
     customers: str
 
 
-class BookstorePipelines:
+class BookstoreFlows:
     """Both flows over one storage root."""
 
     def __init__(

@@ -3,7 +3,7 @@
 The counts are observed while the rule filters its dataset (no second scan).
 The report runs each dataset's filtering pass into Spark's no-op sink, so
 nothing is stored twice.  The pipelines observe the same rules on their real
-writes, per micro-batch (``BookstorePipelines.quality_report``).
+writes, per micro-batch (``BookstoreFlows.quality_report``).
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from strata.plans.pipelines import BookstorePipelines, Landing
+from strata.plans.flows import BookstoreFlows, Landing
 from strata.sources import table_comment
 
 
@@ -61,13 +61,13 @@ def counts(pipes):
 
 def test_incremental_equals_full_refresh(spark, scratch):
     landing, files, changes = stage(scratch)
-    inc = BookstorePipelines(spark, os.path.join(scratch, "inc"), landing, cdc_buckets=4, database="inc_db")
+    inc = BookstoreFlows(spark, os.path.join(scratch, "inc"), landing, cdc_buckets=4, database="inc_db")
     for (of, orows), (bf, brows) in zip(files, changes):
         write_json(landing.orders, of, orows)
         write_json(landing.books, bf, brows)
         inc.refresh()
     inc.refresh()  # nothing new
-    full = BookstorePipelines(spark, os.path.join(scratch, "full"), landing, cdc_buckets=4)
+    full = BookstoreFlows(spark, os.path.join(scratch, "full"), landing, cdc_buckets=4)
     full.full_refresh()
     first_gen = full.generation()
     full.full_refresh()

@@ -3,7 +3,7 @@
 from strata.operators.asof import asof_join
 from strata.operators.cdc import ChangeFeed, as_of, deleted_keys, latest_state, scd1, scd2, versions
 from strata.operators.histogram import histogram, histograms
-from strata.operators.lookup import enrich, heavy_keys, latest_per_key, salted_enrich
+from strata.operators.lookup import enrich, heavy_keys, latest_per_key, salted_enrich, stream_join_hot_keys
 from strata.operators.quality import Rule, expect_or_drop, rule_counts
 from strata.operators.sequence import with_next_sequence
 
@@ -24,6 +24,7 @@ __all__ = [
     "salted_enrich",
     "scd1",
     "scd2",
+    "stream_join_hot_keys",
     "versions",
     "with_next_sequence",
 ]

@@ -76,3 +76,31 @@ def salted_enrich(
     repeated = lookup.withColumn("_salt", F.explode(copies))
     cond = (salted[key] == repeated[key]) & (salted["_salt"] == repeated["_salt"])
     return salted.join(repeated, cond, how).drop(repeated[key]).drop(salted["_salt"]).drop(repeated["_salt"])
+
+
+def broadcast_threshold(spark) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(raw[: -len(suffix)]) * units[suffix]
+    return int(raw)
+
+
+def stream_join_hot_keys(spark, facts_path: str, lookup_path: str, key: str, share: float = 0.01, fraction: float = 0.05) -> list:
+    """Heavy keys to salt in a stream-static join, or none when salting is moot.
+
+    A lookup within Spark's broadcast threshold (by its stored size) is
+    broadcast, so no key can pile up in one task.  Otherwise the heavy keys
+    are taken from a file-level sample of the stored facts.
+    """
+    from strata import fs
+
+    limit = broadcast_threshold(spark)
+    if 0 <= fs.total_bytes(spark, lookup_path) <= limit:
+        return []
+    files = fs.sample_files(spark, facts_path, fraction)
+    if not files:
+        return []
+    return heavy_keys(spark.read.parquet(*files), key, share)

@@ -32,7 +32,7 @@ from strata.plans.medallion_stream import table_stream
 from strata.operators.quality import rule_totals, stream_rule_counts
 from strata.plans.orders import country_mart, country_mart_sql, customer_lookup, valid_order_number, validated_orders
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
-from strata.operators import heavy_keys
+from strata.operators import stream_join_hot_keys
 from strata.sources import ensure_database, read_files, register_table, stored_schema, stream_files
 from strata.streaming import AVAILABLE_NOW, CdcTarget, run_append
 
@@ -200,7 +200,7 @@ class BookstoreFlows:
         customer_lookup(spark.read.parquet(self.path("customer_lookup_refresh", gen))).write.mode("overwrite").parquet(parsed)
         lookup = spark.read.parquet(parsed)
         bronze_path = self.path("orders_json_bronze_stream", gen)
-        hot = heavy_keys(spark.read.parquet(bronze_path), "customer_id", 0.01, 0.05)
+        hot = stream_join_hot_keys(spark, bronze_path, parsed, "customer_id", 0.01, 0.05)
         silver, _ = validated_orders(table_stream(spark, bronze_path), lookup, "valid_order_number", hot)
         query = run_append(silver, self.path("validated_orders_silver", gen), self._checkpoint(gen, "orders_silver"), mode)
         stream_rule_counts(

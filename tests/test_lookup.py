@@ -27,3 +27,22 @@ def test_salted_join_equals_plain_join(spark):
         salted = Counter(map(tuple, salted_enrich(f, lk, "k", how, hot, salts=5).collect()))
         plain = Counter(map(tuple, enrich(f, lk, "k", how).collect()))
         assert salted == plain
+
+
+def test_hot_keys_only_when_lookup_is_too_big_to_broadcast(spark, scratch):
+    import os
+
+    from strata.operators import stream_join_hot_keys
+
+    facts = os.path.join(scratch, "facts")
+    lookup = os.path.join(scratch, "lookup")
+    rows = [("HOT", i) for i in range(900)] + [(f"C{i}", i) for i in range(100)]
+    spark.createDataFrame(rows, "k string, v bigint").repartition(4).write.parquet(facts)
+    spark.createDataFrame([("HOT", "x")], "k string, name string").write.parquet(lookup)
+    assert stream_join_hot_keys(spark, facts, lookup, "k", 0.2, 1.0) == []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert stream_join_hot_keys(spark, facts, lookup, "k", 0.2, 1.0) == ["HOT"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -196,7 +196,9 @@ def book_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     history = book_history_of(inputs.book_changes(spark, source_dir))
     amount = F.trim(F.col("price")).try_cast("decimal(18,2)")
-    return history.select("book_id", "title", "price", amount.alias("price_amount"), "__START_AT", "__END_AT")
+    return history.select(
+        "book_id", "title", "category", "price", amount.alias("price_amount"), "__START_AT", "__END_AT"
+    )
 
 
 def author_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,6 +232,41 @@ def author_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def category_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price changes per category and UTC month, from consecutive catalogue versions.
+
+    A change is a version directly followed by another version of the same
+    book (no delete in between) whose numeric price differs; both prices must
+    read as numbers.  Category and month come from the newer version.
+    ``mean_relative_change`` averages (new - old) / old over changes with a
+    non-zero old price.  Versions are paired with their successors by an
+    equi-join on (book, start), never all with all.
+    """
+    history = book_price_history(spark, source_dir)
+    newer = history.select(
+        "book_id",
+        F.col("__START_AT").alias("__END_AT"),
+        F.col("price_amount").alias("new_price"),
+        "category",
+    )
+    pairs = history.select("book_id", "__END_AT", F.col("price_amount").alias("old_price")).join(
+        newer, ["book_id", "__END_AT"], "inner"
+    )
+    changed = pairs.filter(
+        F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") != F.col("new_price"))
+    )
+    secs = F.unix_seconds(F.col("__END_AT"))
+    utc_day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    month = F.make_date(F.year(utc_day), F.month(utc_day), F.lit(1)).alias("month")
+    ratio = F.when(
+        F.col("old_price") != 0,
+        (F.col("new_price").cast("double") - F.col("old_price").cast("double")) / F.col("old_price").cast("double"),
+    )
+    return changed.groupBy("category", month).agg(
+        F.count(F.lit(1)).alias("price_changes"), F.round(F.avg(ratio), 6).alias("mean_relative_change")
+    )
+
+
 def author_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per current author of the ordered books."""
     return sales_totals(
@@ -302,10 +339,24 @@ DAILY_CATEGORY_SALES_SQL = f"""
 """
 
 BOOK_PRICE_HISTORY_SQL = f"""
-    SELECT book_id, title, price, TRY_CAST(trim(price) AS DECIMAL(18, 2)) AS price_amount, __START_AT, __END_AT
+    SELECT book_id, title, category, price, TRY_CAST(trim(price) AS DECIMAL(18, 2)) AS price_amount,
+           __START_AT, __END_AT
     FROM ({BOOK_HISTORY_SQL})
 """
 
+CATEGORY_PRICE_CHANGES_SQL = f"""
+    WITH h AS ({BOOK_PRICE_HISTORY_SQL}),
+    c AS (
+        SELECT n.category, n.__START_AT AS changed_at, o.price_amount AS old_price, n.price_amount AS new_price
+        FROM h o JOIN h n ON o.book_id = n.book_id AND o.__END_AT = n.__START_AT
+        WHERE o.price_amount IS NOT NULL AND n.price_amount IS NOT NULL AND o.price_amount <> n.price_amount)
+    SELECT category, make_date(year(changed_at), month(changed_at), 1) AS month, count(*) AS price_changes,
+           round(avg(CASE WHEN old_price <> 0
+                          THEN (CAST(new_price AS DOUBLE) - CAST(old_price AS DOUBLE)) / CAST(old_price AS DOUBLE) END), 6)
+               AS mean_relative_change
+    FROM c GROUP BY ALL
+"""
+
 AUTHOR_REVENUE_BY_MONTH_SQL = f"""
     WITH e AS (
         SELECT DATE '1970-01-01' + CAST(floor(order_timestamp / 86400) AS INTEGER) AS d, unnest(books) AS b

@@ -36,6 +36,7 @@ CASES = {
     "monthly_customer_retention": (customers.monthly_customer_retention, customers.MONTHLY_CUSTOMER_RETENTION_SQL),
     "book_price_history": (books.book_price_history, books.BOOK_PRICE_HISTORY_SQL),
     "author_revenue_by_month": (books.author_revenue_by_month, books.AUTHOR_REVENUE_BY_MONTH_SQL),
+    "category_price_changes": (books.category_price_changes, books.CATEGORY_PRICE_CHANGES_SQL),
     "order_time_conversion": (order_checks.order_time_conversion, order_checks.ORDER_TIME_CONVERSION_SQL),
     "order_book_lines": (order_checks.order_book_lines, order_checks.ORDER_BOOK_LINES_SQL),
     "redelivered_orders": (order_checks.redelivered_orders, order_checks.REDELIVERED_ORDERS_SQL),

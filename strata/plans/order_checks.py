@@ -65,6 +65,22 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def late_order_share_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order landing file: its rows, the late ones, and their share.
+
+    A row is late when its order time is earlier than the file's window start
+    (as in ``late_order_arrivals``); rows without a time are never late.  One
+    aggregation pass, so it watches upstream delivery delays cheaply.
+    """
+    orders = inputs.book_orders(spark, source_dir)
+    start = F.unix_seconds(file_window_start("landing_file"))
+    late = F.col("order_timestamp").isNotNull() & (F.col("order_timestamp") < start)
+    agg = orders.groupBy("landing_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows")
+    )
+    return agg.withColumn("late_share", F.round(F.col("late_rows") / F.col("rows"), 6))
+
+
 def order_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows in the orders table, repeats and nulls included."""
     return inputs.book_orders(spark, source_dir).agg(F.count(F.lit(1)).alias("rows"))
@@ -156,3 +172,14 @@ BRONZE_GROWTH_PER_FILE_SQL = """
            CAST(sum(coalesce(s.silver, 0)) OVER (ORDER BY f.landing_file) AS BIGINT) AS silver_rows
     FROM f LEFT JOIN s USING (landing_file)
 """
+
+LATE_ORDER_SHARE_BY_FILE_SQL = """
+    SELECT landing_file, count(*) AS rows,
+           count(*) FILTER (WHERE order_timestamp IS NOT NULL AND order_timestamp <
+               CAST(epoch(strptime(substr(regexp_extract(landing_file, '[^/]*$'), 1, 15), '%Y%m%dT%H%M%S')) AS BIGINT))
+               AS late_rows,
+           round(count(*) FILTER (WHERE order_timestamp IS NOT NULL AND order_timestamp <
+               CAST(epoch(strptime(substr(regexp_extract(landing_file, '[^/]*$'), 1, 15), '%Y%m%dT%H%M%S')) AS BIGINT))
+               / count(*), 6) AS late_share
+    FROM book_orders GROUP BY landing_file
+"""

@@ -41,6 +41,7 @@ CASES = {
     "order_book_lines": (order_checks.order_book_lines, order_checks.ORDER_BOOK_LINES_SQL),
     "redelivered_orders": (order_checks.redelivered_orders, order_checks.REDELIVERED_ORDERS_SQL),
     "late_order_arrivals": (order_checks.late_order_arrivals, order_checks.LATE_ORDER_ARRIVALS_SQL),
+    "late_order_share_by_file": (order_checks.late_order_share_by_file, order_checks.LATE_ORDER_SHARE_BY_FILE_SQL),
     "order_row_count": (order_checks.order_row_count, order_checks.ORDER_ROW_COUNT_SQL),
     "landing_file_inventory": (order_checks.landing_file_inventory, order_checks.LANDING_FILE_INVENTORY_SQL),
     "bronze_growth_per_file": (order_checks.bronze_growth_per_file, order_checks.BRONZE_GROWTH_PER_FILE_SQL),

@@ -186,13 +186,12 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
         token = {i: t for t, i in _ranks(ranks.value).items()}
         for b in batches:
             ids = b.column("ids")
-            flat, ends = ids.flatten().to_pylist(), [0]
+            numbers, ends = ids.flatten().to_numpy(zero_copy_only=False), [0]
             for n in ids.value_lengths().to_pylist():
                 ends.append(ends[-1] + (n or 0))
-            valid = ids.is_valid().to_pylist()
             texts = [
-                b"".join(map(token.__getitem__, flat[s:e])) if ok else None
-                for (s, e), ok in zip(pairwise(ends), valid, strict=True)
+                b"".join(map(token.__getitem__, numbers[s:e].tolist())) if there else None
+                for (s, e), there in zip(pairwise(ends), ids.is_valid().to_pylist(), strict=True)
             ]
             yield b.append_column("bytes", pa.array(texts, pa.binary()))
 

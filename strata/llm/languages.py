@@ -107,11 +107,10 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     many.  Trigrams are counted in the cluster; the driver gets the sums.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
-    rows = labelled.groupBy("lang").count()
-    share = F.least(F.lit(1.0), texts_per_language / F.col("count"))
-    picked = labelled.join(rows, "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    )
+    # One number per language, of which the model holds BUCKETS.
+    share = {r["lang"]: min(1.0, texts_per_language / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair)) if share else F.lit(None).cast("map<string,double>")
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}

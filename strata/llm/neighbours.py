@@ -21,16 +21,16 @@ from strata.fs import delete, materialize
 from strata.llm.vectors import matrix, usable
 from strata.plans.inputs import table
 
-NEIGHBOURS = 24
-ROUNDS = 3
+NEIGHBOURS = 28
+ROUNDS = 2
 #: Links that a round joins with each other: a node's nearest, and as many that point to it.
 JOINED = 10
 #: Better links that each join may propose to a node.
 PROPOSED = 5
 #: Random partitions that the graph starts from, and the vectors in one of their groups, about.
-PARTITIONS, GROUP_SIZE = 4, 400
+PARTITIONS, GROUP_SIZE = 10, 2_000
 #: Steps of a search, nodes that each step expands, and nodes that it remembers.
-STEPS, EXPANDED, REMEMBERED = 3, 24, 120
+STEPS, EXPANDED, REMEMBERED = 3, 32, 160
 _EDGES = "a long, b long, near double"
 
 
@@ -42,17 +42,17 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
 
 def _top_links(ids: np.ndarray, x: np.ndarray, k: int, worst: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """For every vector the ``k`` nearest others in the group, if nearer than its worst link."""
-    near = x @ x.T
-    np.fill_diagonal(near, -np.inf)
-    near[ids[:, None] == ids] = -np.inf
     k = min(k, len(ids) - 1)
-    if k < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    a, b = np.repeat(np.arange(len(ids)), k), top.ravel()
-    better = near[a, b] > (-np.inf if worst is None else worst[a])
-    a, b = a[better], b[better]
-    return ids[a], ids[b], near[a, b].astype(float)
+    links = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for s in range(0, len(ids) if k > 0 else 0, 512):  # bounds the memory of large groups
+        near = x[s : s + 512] @ x.T
+        near[ids[s : s + 512, None] == ids] = -np.inf
+        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        a, b = np.repeat(np.arange(len(top)), k), top.ravel()
+        better = near[a, b] > (-np.inf if worst is None else worst[a + s])
+        a, b = a[better], b[better]
+        links.append((ids[a + s], ids[b], near[a, b].astype(float)))
+    return tuple(np.concatenate(c) for c in zip(*links, strict=True))
 
 
 def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -77,7 +77,7 @@ def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
 
     # A crowded side is dealt out to groups of a bounded size.
     sided, _ = materialize(nodes.mapInArrow(side, "p int, code long, vec_id long, x array<float>"), "plane-sides")
-    sizes = sided.groupBy("p", "code").agg(F.ceil(F.count("*") / (4 * GROUP_SIZE)).alias("parts"))
+    sizes = sided.groupBy("p", "code").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("parts"))
     dealt = sided.join(sizes, ["p", "code"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     return _nearest(dealt.groupBy("p", "code", "part").applyInArrow(link, _EDGES), neighbours)
 

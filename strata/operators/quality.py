@@ -31,16 +31,24 @@ def expect_or_drop(
     """
     if not rules:
         return df, observation
-    metrics = [F.count(F.lit(1)).alias("input_rows")]
-    metrics += [F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"passed__{r.name}") for r in rules]
     if observation is not None:
-        df = df.observe(observation, *metrics)
+        df = df.observe(observation, *_metrics(rules))
     keep = F.lit(True)
     for r in rules:
         keep = keep & F.coalesce(r.predicate, F.lit(False))
     return df.filter(keep), observation
 
 
+def _metrics(rules: list[Rule]) -> list[Column]:
+    passed = [F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"passed__{r.name}") for r in rules]
+    return [F.count(F.lit(1)).alias("input_rows"), *passed]
+
+
+def count_rules(df: DataFrame, rules: list[Rule]) -> dict:
+    """The metrics of ``expect_or_drop``, counted in a job of their own; right for empty tables too."""
+    return df.agg(*_metrics(rules)).first().asDict()
+
+
 def rule_counts(metrics: dict, rules: list[Rule]) -> list[tuple[str, int, int]]:
     """(rule, passed, dropped) from the metrics of ``expect_or_drop``."""
     total = int(metrics.get("input_rows", 0))

@@ -8,7 +8,7 @@ given.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,8 +149,8 @@ DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 def books_as_of(spark: SparkSession, source_dir: str, at: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The catalogue as it stood at instant ``at`` (inclusive)."""
-    at_seconds = int(at.timestamp())
-    cutoff = F.timestamp_seconds(F.lit(at_seconds))
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    cutoff = F.timestamp_micros(F.lit((at.astimezone(timezone.utc) - epoch) // timedelta(microseconds=1)))
     return cdc.as_of(valid_changes(inputs.book_changes(spark, source_dir)), book_feed(), cutoff)
 
 

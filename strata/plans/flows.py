@@ -50,6 +50,12 @@ DATASETS = [
 
 ORDER_COLUMNS = ["order_id", "order_timestamp", "customer_id", "quantity", "books", "landing_file"]
 BOOK_CHANGE_COLUMNS = ["book_id", "title", "author", "category", "price", "row_status", "row_time", "landing_file"]
+#: The same columns with their types, which a first file of deletes or of empty lists does not show.
+ORDER_FIELDS = (
+    "order_id string, order_timestamp bigint, customer_id string, quantity bigint, "
+    "books array<struct<book_id: string, quantity: bigint, subtotal: bigint>>, landing_file string"
+)
+BOOK_CHANGE_FIELDS = ", ".join(f"{c} string" for c in BOOK_CHANGE_COLUMNS)
 PROFILE_COLUMNS = ["customer_id", "email", "profile", "updated"]
 
 COMMENTS = {
@@ -172,7 +178,13 @@ class BookstoreFlows:
         self._register_all(gen)
 
     def full_refresh(self, mode: str = AVAILABLE_NOW, flows: tuple[str, ...] = ("orders", "books")) -> None:
-        """Rebuild every table from all landing files in a new generation."""
+        """Rebuild every table from all landing files in a new generation.
+
+        ``flows`` limits the first load only: a new generation replaces the old
+        one as a whole, so it has to hold the other flow's tables too.
+        """
+        if self.generation() is not None:
+            flows = ("orders", "books")
         gen = f"gen-{uuid.uuid4().hex[:12]}"
         self._run(gen, mode, flows)
         fs.write_text(self.spark, self._pointer, gen)
@@ -189,7 +201,7 @@ class BookstoreFlows:
 
     def _orders_flow(self, gen: str, mode: str) -> None:
         spark = self.spark
-        raw = stream_files(spark, self.landing.orders, "json", self._schema(gen, "orders_json"))
+        raw = stream_files(spark, self.landing.orders, "json", self._schema(gen, "orders_json"), needed=ORDER_FIELDS)
         run_append(raw.select(*ORDER_COLUMNS), self.path("orders_json_bronze_stream", gen), self._checkpoint(gen, "orders_bronze"), mode)
         # The export's schema is inferred once per generation and stored, saving a pass per refresh.
         schema = stored_schema(spark, self.landing.customers, "json", self._schema(gen, "customers_json"))
@@ -224,11 +236,13 @@ class BookstoreFlows:
 
     def _books_flow(self, gen: str, mode: str) -> None:
         spark = self.spark
-        raw = stream_files(spark, self.landing.books, "json", self._schema(gen, "books_json"), infer_types=False)
+        raw = stream_files(spark, self.landing.books, "json", self._schema(gen, "books_json"), infer_types=False, needed=BOOK_CHANGE_FIELDS)
         run_append(raw.select(*BOOK_CHANGE_COLUMNS), self.path("book_changes_bronze_stream", gen), self._checkpoint(gen, "books_bronze"), mode)
         target = self._books_target(gen)
         target.run(table_stream(spark, self.path("book_changes_bronze_stream", gen)), self._checkpoint(gen, "books_cdc"), mode)
-        author_counts(target.read()).write.mode("overwrite").parquet(self.path("author_book_counts", gen))
+        counts_path = self.path("author_book_counts", gen)
+        if target.batches or not fs.exists(spark, counts_path):
+            author_counts(target.read()).write.mode("overwrite").parquet(counts_path)
 
     # --- reading ---------------------------------------------------------------
 

@@ -65,13 +65,21 @@ def stored_schema(
     fmt: str,
     schema_path: str,
     infer_types: bool = True,
+    needed: str | None = None,
     **options,
 ) -> T.StructType:
-    """The stored schema for ``path``, inferring and storing it on first use."""
+    """The stored schema for ``path``, inferring and storing it on first use.
+
+    ``needed`` lists fields and types that a job relies on, so that they do not
+    hang on what the first files happen to hold; only further fields are inferred.
+    """
     target = f"{schema_path}/schema.json"
     if fs.exists(spark, target):
         return T.StructType.fromJson(json.loads(fs.read_text(spark, target)))
     schema = infer_schema(spark, path, fmt, **options)
+    if needed:
+        fixed = T.StructType.fromDDL(needed)
+        schema = T.StructType(fixed.fields + [f for f in schema.fields if f.name not in fixed.names])
     if not infer_types:
         schema = all_text(schema)
     fs.write_text(spark, target, schema.json())
@@ -85,13 +93,15 @@ def stream_files(
     schema_path: str,
     infer_types: bool = True,
     max_files_per_trigger: int | None = None,
+    needed: str | None = None,
     **options,
 ) -> DataFrame:
     """Streaming read of new files in ``path`` with a stored schema.
 
-    ``infer_types=False`` keeps every top-level value as text.
+    ``infer_types=False`` keeps every top-level value as text.  ``needed`` fields
+    are there, with their types, whatever the first files hold.
     """
-    schema = stored_schema(spark, path, fmt, schema_path, infer_types, **options)
+    schema = stored_schema(spark, path, fmt, schema_path, infer_types, needed, **options)
     reader = spark.readStream.format(fmt).schema(schema).options(**{k: str(v) for k, v in options.items()})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -30,7 +30,14 @@ from strata import fs
 from strata.plans.books import author_counts, book_feed, sales, valid_book_number
 from strata.plans.medallion_stream import table_stream
 from strata.operators.quality import rule_totals, stream_rule_counts
-from strata.plans.orders import country_mart, country_mart_sql, customer_lookup, valid_order_number, validated_orders
+from strata.plans.orders import (
+    ORDER_COLUMNS,
+    country_mart,
+    country_mart_sql,
+    customer_lookup,
+    valid_order_number,
+    validated_orders,
+)
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
 from strata.operators import stream_join_hot_keys
 from strata.sources import ensure_database, read_files, register_table, stored_schema, stream_files
@@ -48,7 +55,6 @@ DATASETS = [
     "book_sales",
 ]
 
-ORDER_COLUMNS = ["order_id", "order_timestamp", "customer_id", "quantity", "books", "landing_file"]
 BOOK_CHANGE_COLUMNS = ["book_id", "title", "author", "category", "price", "row_status", "row_time", "landing_file"]
 #: The same columns with their types, which a first file of deletes or of empty lists does not show.
 ORDER_FIELDS = (

@@ -28,6 +28,7 @@ def valid_order_number() -> Rule:
     """Rule: an order must have an order number."""
     return Rule("valid_order_number", F.col("order_id").isNotNull())
 
+ORDER_COLUMNS = ["order_id", "order_timestamp", "customer_id", "quantity", "books", "landing_file"]
 ENRICHED_COLUMNS = ["order_id", "quantity", "customer_id", "f_name", "l_name", "order_timestamp", "books"]
 VALIDATED_COLUMNS = [*ENRICHED_COLUMNS, "country"]
 GOLD_KEYS = ["customer_id", "f_name", "l_name", "order_date"]
@@ -189,9 +190,35 @@ def orders_without_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine: order rows that a silver table drops, unchanged, with the reasons as flags.
+
+    ``no_order_id`` rows miss the validated silver; ``no_customer`` and
+    ``no_quantity`` rows miss the enriched one.  They can be repaired and
+    loaded again from the stored table.
+    """
+    known = inputs.customer_profiles(spark, source_dir).select("customer_id", F.lit(True).alias("known")).distinct()
+    flagged = inputs.book_orders(spark, source_dir).join(known, "customer_id", "left").select(
+        *ORDER_COLUMNS,
+        F.col("order_id").isNull().alias("no_order_id"),
+        F.col("known").isNull().alias("no_customer"),
+        F.coalesce(F.col("quantity") <= 0, F.lit(True)).alias("no_quantity"),
+    )
+    return write_mart(spark, flagged.where("no_order_id or no_customer or no_quantity"), "rejected_orders")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 
+REJECTED_ORDERS_SQL = """
+    SELECT * FROM (
+        SELECT order_id, order_timestamp, customer_id, quantity, books, landing_file, order_id IS NULL AS no_order_id,
+               NOT EXISTS (SELECT 1 FROM customer_profiles c WHERE c.customer_id = o.customer_id) AS no_customer,
+               coalesce(quantity, 0) <= 0 AS no_quantity
+        FROM book_orders o)
+    WHERE no_order_id OR no_customer OR no_quantity
+"""
+
 VALIDATED_ORDERS_SILVER_SQL = VALIDATED_SILVER
 
 DAILY_CUSTOMER_BOOKS_SQL = f"""

@@ -78,35 +78,6 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(st.getPath().toString() for st in (fs.globStatus(p) or []))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a metadata call, no scan)."""
-    p, fs = _path(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def sample_files(spark: SparkSession, path: str, fraction: float) -> list[str]:
-    """Every k-th data file under ``path`` (k = 1/fraction), at least one.
-
-    A file-level sample really reads less, unlike a row sample of a scan.
-    """
-    p, fs = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    files = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        parent = st.getPath().getParent().getName()
-        hidden_dir = parent.startswith(("_", ".")) and "=" not in parent  # e.g. a sink's commit log
-        if name.startswith((".", "_")) or hidden_dir:
-            continue
-        files.append(st.getPath().toString())
-    files.sort()
-    step = max(1, round(1 / fraction)) if fraction > 0 else 1
-    return files[::step] or files[:1]
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (hidden ones skipped)."""
     p, fs = _path(spark, path)

@@ -5,11 +5,8 @@ Join strategy is left to Spark on purpose.  A lookup under
 measured size under adaptive execution) is broadcast and the large side is
 never shuffled; a larger one falls back to a sort-merge join, where adaptive
 skew-join handling splits hot keys such as a reseller account.  Nothing here
-forces a broadcast, because customer tables grow with the business.
-
-Streaming micro-batches get no adaptive skew handling, so ``salted_enrich``
-spreads the rows of a few heavy keys (found by ``heavy_keys``) over several
-tasks.
+forces a broadcast, because customer tables grow with the business.  Both hold
+for streaming micro-batches too.
 """
 
 from __future__ import annotations
@@ -39,68 +36,3 @@ def enrich(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     Works for a batch or a streaming ``facts`` with a static ``lookup``.
     """
     return facts.join(lookup, facts[key] == lookup[key], how).drop(lookup[key])
-
-
-def heavy_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float | None = None) -> list:
-    """Keys holding more than ``share`` of the rows (at most ``1/share`` keys).
-
-    Used only to plan a salted join, so a sample is enough: a missed or extra
-    key changes speed, never results.
-    """
-    src = df.sample(fraction=sample_fraction, seed=17) if sample_fraction else df
-    counts = src.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if not total:
-        return []
-    hot = counts.filter((F.col("n") > F.lit(share * total)) & F.col(key).isNotNull())
-    return [r[0] for r in hot.select(key).collect()]
-
-
-def salted_enrich(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: list, salts: int = 16
-) -> DataFrame:
-    """``enrich`` with each hot key's fact rows spread over ``salts`` tasks.
-
-    Fact rows of a hot key get a salt from a hash of the whole row; the
-    lookup rows of hot keys are repeated once per salt, all others once.  The
-    result equals ``enrich``.  Without adaptive skew handling (streaming
-    micro-batches), this keeps one account from landing in a single task.
-    """
-    if not hot:
-        return enrich(facts, lookup, key, how)
-    is_hot_fact = facts[key].isin(hot)
-    salted = facts.withColumn(
-        "_salt", F.when(is_hot_fact, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(0)
-    )
-    copies = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    repeated = lookup.withColumn("_salt", F.explode(copies))
-    cond = (salted[key] == repeated[key]) & (salted["_salt"] == repeated["_salt"])
-    return salted.join(repeated, cond, how).drop(repeated[key]).drop(salted["_salt"]).drop(repeated["_salt"])
-
-
-def broadcast_threshold(spark) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
-    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(raw[: -len(suffix)]) * units[suffix]
-    return int(raw)
-
-
-def stream_join_hot_keys(spark, facts_path: str, lookup_path: str, key: str, share: float = 0.01, fraction: float = 0.05) -> list:
-    """Heavy keys to salt in a stream-static join, or none when salting is moot.
-
-    A lookup within Spark's broadcast threshold (by its stored size) is
-    broadcast, so no key can pile up in one task.  Otherwise the heavy keys
-    are taken from a file-level sample of the stored facts.
-    """
-    from strata import fs
-
-    limit = broadcast_threshold(spark)
-    if 0 <= fs.total_bytes(spark, lookup_path) <= limit:
-        return []
-    files = fs.sample_files(spark, facts_path, fraction)
-    if not files:
-        return []
-    return heavy_keys(spark.read.parquet(*files), key, share)

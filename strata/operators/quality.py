@@ -32,21 +32,22 @@ def expect_or_drop(
     if not rules:
         return df, observation
     if observation is not None:
-        df = df.observe(observation, *_metrics(rules))
+        df = df.observe(observation, *rule_metrics(rules))
     keep = F.lit(True)
     for r in rules:
         keep = keep & F.coalesce(r.predicate, F.lit(False))
     return df.filter(keep), observation
 
 
-def _metrics(rules: list[Rule]) -> list[Column]:
+def rule_metrics(rules: list[Rule]) -> list[Column]:
+    """Aggregates: ``input_rows``, and ``passed__<rule>`` for each rule."""
     passed = [F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"passed__{r.name}") for r in rules]
     return [F.count(F.lit(1)).alias("input_rows"), *passed]
 
 
 def count_rules(df: DataFrame, rules: list[Rule]) -> dict:
     """The metrics of ``expect_or_drop``, counted in a job of their own; right for empty tables too."""
-    return df.agg(*_metrics(rules)).first().asDict()
+    return df.agg(*rule_metrics(rules)).first().asDict()
 
 
 def rule_counts(metrics: dict, rules: list[Rule]) -> list[tuple[str, int, int]]:
@@ -74,18 +75,8 @@ def write_rule_counts(spark, path: str, dataset: str, batch_id: int, metrics: di
     )
 
 
-def stream_rule_counts(spark, path: str, dataset: str, query, observation: str, rules: list[Rule]) -> None:
-    """Store the counts a streaming query observed under ``observation``, per batch."""
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get(observation)
-        if observed is not None:
-            write_rule_counts(spark, path, dataset, progress.batchId, observed.asDict(), rules)
-
-
 def rule_totals(spark, path: str):
     """Passed and dropped rows per rule and dataset, over all stored batches."""
-    from pyspark.sql import functions as F
-
     df = spark.read.parquet(path)
     return df.groupBy("rule", "dataset").agg(
         F.sum("passed").cast("long").alias("passed"), F.sum("dropped").cast("long").alias("dropped")

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from strata import fs
 from strata.plans.books import author_counts, book_feed, sales, valid_book_number
-from strata.plans.medallion_stream import table_stream
-from strata.operators.quality import rule_totals, stream_rule_counts
+from strata.plans.medallion_stream import last_commit, table_stream
+from strata.operators.quality import rule_totals
 from strata.plans.orders import (
     ORDER_COLUMNS,
     country_mart,
@@ -39,9 +39,9 @@ from strata.plans.orders import (
     validated_orders,
 )
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
-from strata.operators import stream_join_hot_keys
+from strata.operators import enrich
 from strata.sources import ensure_database, read_files, register_table, stored_schema, stream_files
-from strata.streaming import AVAILABLE_NOW, CdcTarget, run_append
+from strata.streaming import AVAILABLE_NOW, CdcTarget, run_append, run_rule_totals
 
 DATASETS = [
     "orders_json_bronze_stream",
@@ -218,15 +218,21 @@ class BookstoreFlows:
         customer_lookup(spark.read.parquet(self.path("customer_lookup_refresh", gen))).write.mode("overwrite").parquet(parsed)
         lookup = spark.read.parquet(parsed)
         bronze_path = self.path("orders_json_bronze_stream", gen)
-        hot = stream_join_hot_keys(spark, bronze_path, parsed, "customer_id", 0.01, 0.05)
-        silver, _ = validated_orders(table_stream(spark, bronze_path), lookup, "valid_order_number", hot)
-        query = run_append(silver, self.path("validated_orders_silver", gen), self._checkpoint(gen, "orders_silver"), mode)
-        stream_rule_counts(
-            spark, self._quality(gen), "validated_orders_silver", query, "valid_order_number", [valid_order_number()]
+        silver_path = self.path("validated_orders_silver", gen)
+        silver, _ = validated_orders(table_stream(spark, bronze_path), lookup)
+        run_append(silver, silver_path, self._checkpoint(gen, "orders_silver"), mode)
+        joined = enrich(table_stream(spark, bronze_path), lookup.select("customer_id"), "customer_id", "left")
+        run_rule_totals(
+            joined, [valid_order_number()], self._quality(gen), "validated_orders_silver", self._checkpoint(gen, "orders_quality"), mode
         )
-        silver_table = spark.read.parquet(self.path("validated_orders_silver", gen))
+        # The marts are rebuilt only when silver has a commit that they do not hold yet.
+        built_from, commit = f"{self._gen_root(gen)}/work/marts_built_from", last_commit(spark, silver_path)
+        if fs.exists(spark, built_from) and fs.read_text(spark, built_from) == commit:
+            return
+        silver_table = spark.read.parquet(silver_path)
         for name, country in (("china_daily_customer_books", "China"), ("france_daily_customer_books", "France")):
             country_mart(silver_table, country).write.mode("overwrite").parquet(self.path(name, gen))
+        fs.write_text(spark, built_from, commit)
 
     def _books_target(self, gen: str) -> CdcTarget:
         return CdcTarget(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata import fs
 from strata.functions import epoch_to_instant, instant_utc_midnight, profile_columns, with_audit_columns
-from strata.operators import Rule, expect_or_drop, latest_per_key, salted_enrich
+from strata.operators import Rule, enrich, expect_or_drop, latest_per_key
 from strata.plans import inputs
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, VALIDATED_SILVER, epoch_day, epoch_ts
 
@@ -42,20 +42,15 @@ def customer_lookup(profiles: DataFrame) -> DataFrame:
     )
 
 
-def enriched_orders(
-    orders: DataFrame, profiles: DataFrame, lookup: DataFrame | None = None, hot_customers: list | None = None
-) -> DataFrame:
+def enriched_orders(orders: DataFrame, profiles: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Medallion silver: inner join to customers, ``quantity > 0``.
 
     Works on a batch or a streaming ``orders``.  ``lookup`` may pass an already
-    parsed ``customer_lookup(profiles)``; ``hot_customers`` salts the join for
-    those ids.
+    parsed ``customer_lookup(profiles)``.
     """
     positive = orders.filter(F.col("quantity") > 0)
     parsed = customer_lookup(profiles) if lookup is None else lookup
-    joined = salted_enrich(
-        positive, parsed.select("customer_id", "f_name", "l_name"), "customer_id", "inner", hot_customers or []
-    )
+    joined = enrich(positive, parsed.select("customer_id", "f_name", "l_name"), "customer_id")
     return joined.select(
         "order_id",
         "quantity",
@@ -67,16 +62,13 @@ def enriched_orders(
     )
 
 
-def validated_orders(
-    orders: DataFrame, lookup: DataFrame, observation=None, hot_customers: list | None = None
-) -> tuple[DataFrame, object]:
+def validated_orders(orders: DataFrame, lookup: DataFrame, observation=None) -> tuple[DataFrame, object]:
     """Declarative silver: left join to customers, rule valid_order_number.
 
     ``lookup`` is the output of ``customer_lookup``.  Returns the silver rows
     and the rule's observation (pass and drop counts from the same pass).
-    ``hot_customers`` salts the join for those ids.
     """
-    joined = salted_enrich(orders, lookup, "customer_id", "left", hot_customers or [])
+    joined = enrich(orders, lookup, "customer_id", "left")
     kept, obs = expect_or_drop(joined, [valid_order_number()], observation)
     silver = kept.select(
         "order_id",

@@ -8,6 +8,7 @@ from strata.streaming.sinks import (
     run_append,
     run_complete,
     run_foreach_batch,
+    run_rule_totals,
     start_append,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "run_append",
     "run_complete",
     "run_foreach_batch",
+    "run_rule_totals",
     "start_append",
 ]

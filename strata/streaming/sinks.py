@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.quality import Rule, rule_metrics, write_rule_counts
+
 AVAILABLE_NOW = "available_now"
 PROCESSING_TIME = "processing_time"
 
@@ -81,3 +83,18 @@ def run_complete(df: DataFrame, table_path: str, checkpoint: str, mode: str = AV
         batch.write.mode("overwrite").parquet(table_path)
 
     return run_foreach_batch(df, replace, checkpoint, mode, output_mode="complete", **kw)
+
+
+def run_rule_totals(
+    df: DataFrame, rules: list[Rule], path: str, dataset: str, checkpoint: str, mode: str = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Keep the pass and drop totals of ``rules`` over the whole stream ``df`` in the quality table at ``path``.
+
+    A running aggregate with a checkpoint of its own, so the totals are complete
+    after any number of micro-batches and after a restart.
+    """
+
+    def store(totals: DataFrame, batch_id: int) -> None:
+        write_rule_counts(df.sparkSession, path, dataset, 0, totals.first().asDict(), rules)
+
+    return run_foreach_batch(df.agg(*rule_metrics(rules)), store, checkpoint, mode, output_mode="complete")

@@ -1,10 +1,14 @@
-"""Lookup joins: latest row per key, and the salted join for heavy keys."""
+"""Lookup joins: latest row per key, and a hot key's rows in batch and streaming joins."""
 
 from __future__ import annotations
 
-from collections import Counter
+import os
 
-from strata.operators import enrich, heavy_keys, latest_per_key, salted_enrich
+import pytest
+from pyspark.sql import functions as F
+
+from strata.operators import enrich, latest_per_key
+from strata.streaming import run_append
 
 
 def test_latest_per_key_ignores_exact_repeats(spark):
@@ -15,34 +19,31 @@ def test_latest_per_key_ignores_exact_repeats(spark):
     assert got == [("C1", "b", 3), ("C2", None, 2)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    facts = [(i, "HOT" if i % 3 else f"C{i % 7}", i % 5) for i in range(600)]
-    facts += [(None, None, 1), (1, "HOT", 1)]  # odd rows: null key, a repeated row
-    lookup = [("HOT", "reseller"), ("HOT", "reseller-v2"), ("C1", "one"), ("C3", None)]
-    f = spark.createDataFrame(facts, "id bigint, k string, q bigint")
-    lk = spark.createDataFrame(lookup, "k string, name string")
-    hot = heavy_keys(f, "k", 0.2)
-    assert hot == ["HOT"]
-    for how in ("inner", "left"):
-        salted = Counter(map(tuple, salted_enrich(f, lk, "k", how, hot, salts=5).collect()))
-        plain = Counter(map(tuple, enrich(f, lk, "k", how).collect()))
-        assert salted == plain
-
-
-def test_hot_keys_only_when_lookup_is_too_big_to_broadcast(spark, scratch):
-    import os
-
-    from strata.operators import stream_join_hot_keys
-
-    facts = os.path.join(scratch, "facts")
-    lookup = os.path.join(scratch, "lookup")
-    rows = [("HOT", i) for i in range(900)] + [(f"C{i}", i) for i in range(100)]
-    spark.createDataFrame(rows, "k string, v bigint").repartition(4).write.parquet(facts)
-    spark.createDataFrame([("HOT", "x")], "k string, name string").write.parquet(lookup)
-    assert stream_join_hot_keys(spark, facts, lookup, "k", 0.2, 1.0) == []
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert stream_join_hot_keys(spark, facts, lookup, "k", 0.2, 1.0) == ["HOT"]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+@pytest.fixture()
+def small_skew_limits(spark):
+    """No broadcast, and limits at which a few kilobytes count as a skewed partition."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_of_a_stream_is_split_over_tasks(spark, scratch, small_skew_limits, how):
+    facts, out = os.path.join(scratch, "facts"), os.path.join(scratch, "out")
+    key = F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("C"), F.col("id") % 50))
+    spark.range(0, 40_000, 1, 8).select("id", key.alias("k")).write.parquet(facts)
+    lookup = spark.createDataFrame([("HOT", "reseller"), *((f"C{i}", "one") for i in range(50))], "k string, name string")
+    stream = spark.readStream.schema("id bigint, k string").parquet(facts)
+    run_append(enrich(stream, lookup, "k", how), out, os.path.join(scratch, "checkpoint"))
+    joined = spark.read.parquet(out)
+    assert joined.count() == 40_000
+    assert joined.where("k = 'HOT'").select(F.input_file_name()).distinct().count() > 1  # one file a task

@@ -6,6 +6,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from strata.operators import Rule, expect_or_drop, rule_counts
+from strata.operators.quality import rule_totals
+from strata.streaming import run_rule_totals
 
 
 def test_counts_and_drops(spark):
@@ -15,3 +17,18 @@ def test_counts_and_drops(spark):
     kept, _ = expect_or_drop(df, rules, obs)
     assert sorted(r.id for r in kept.collect()) == [1, 4]  # null comparison counts as a violation
     assert rule_counts(obs.get, rules) == [("has_id", 3, 1), ("v_not_b", 2, 2)]
+
+
+def test_stream_totals_hold_every_batch(spark, scratch):
+    """Also with more micro-batches than Spark keeps progress reports for."""
+    landing, table = f"{scratch}/in", f"{scratch}/quality"
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        for first in (0, 8):  # the second run goes on from the checkpoint
+            spark.range(first, first + 8, 1, 4).write.mode("append").parquet(landing)
+            stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 2).parquet(landing)
+            run_rule_totals(stream, [Rule("small", F.col("id") < 5)], table, "numbers", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert [tuple(r) for r in rule_totals(spark, table).collect()] == [("small", "numbers", 5, 11)]

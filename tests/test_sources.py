@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 import pytest
 
 from strata.plans import ingest
-from strata.sources import read_csv, stored_schema, stream_files
+from strata.plans.views import MaterializedView, refresh_view, stored_views
+from strata.sources import ensure_database, read_csv, stored_schema, stream_files
 from strata.streaming import AVAILABLE_NOW, PROCESSING_TIME, run_append
 
 
@@ -111,3 +113,14 @@ def test_file_inventory_counts_rows_per_file(spark, scratch):
     spark.range(5).coalesce(1).write.parquet(landing)
     rows = file_inventory(spark, landing).collect()
     assert len(rows) == 1 and rows[0].rows == 5 and rows[0].file_name.endswith(".parquet")
+
+
+def test_refreshed_view_is_replaced_with_its_comment(spark, scratch):
+    database = f"views_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, f"{scratch}/views")
+    comment = "An owner's note, with a back\\slash"
+    for rows in (5, 2):
+        refresh_view(spark, database, MaterializedView("numbers", comment, lambda rows=rows: spark.range(rows)))
+        refresh_view(spark, database, MaterializedView(f"other_{rows}", "", lambda: spark.range(1)))
+    assert [tuple(r) for r in stored_views(spark, database, ["numbers"]).collect()] == [("numbers", comment, 2)]
+    assert spark.table(f"{database}.other_5").count() == 1

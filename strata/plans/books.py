@@ -73,25 +73,16 @@ def sales(silver: DataFrame, current: DataFrame) -> DataFrame:
 def sales_totals(orders: DataFrame, profiles: DataFrame, current: DataFrame, by: str) -> DataFrame:
     """Sales summed per current ``by`` (title or author) of the ordered books.
 
-    Same rows as summing ``sales`` per ``by``, but pre-aggregated so no join
-    touches order-level rows: order elements are first reduced per
-    (customer_id, book_id), each weighted by how many profile rows that
-    customer has (the validated silver's left join multiplies rows by it),
-    then joined to the catalogue once per book id.
+    Same rows as summing ``sales`` per ``by``, but reduced to one row per book
+    before the catalogue is joined.  An order counts once for each profile row
+    of its customer, as in the validated silver's left join.
     """
-    valid = orders.filter(F.col("order_id").isNotNull())
-    per_pair = (
-        valid.select("customer_id", "quantity", F.explode("books").alias("book"))
-        .groupBy("customer_id", F.col("book.book_id").alias("book_id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    times = profiles.groupBy("customer_id").agg(F.count(F.lit(1)).alias("times"))
+    ordered = orders.where("order_id is not null").select("customer_id", "quantity", F.col("books.book_id").alias("ids"))
+    lines = ordered.join(times, "customer_id", "left").select(
+        F.explode("ids").alias("book_id"), "quantity", F.coalesce("times", F.lit(1)).alias("times")
     )
-    multiplicity = profiles.groupBy("customer_id").agg(F.count(F.lit(1)).alias("m"))
-    weighted = per_pair.join(multiplicity, "customer_id", "left").select(
-        "book_id",
-        (F.col("n") * F.coalesce(F.col("m"), F.lit(1))).alias("n"),
-        (F.col("q") * F.coalesce(F.col("m"), F.lit(1))).alias("q"),
-    )
-    per_book = weighted.groupBy("book_id").agg(F.sum("n").alias("n"), F.sum("q").alias("q"))
+    per_book = lines.groupBy("book_id").agg(F.sum("times").alias("n"), F.sum(F.col("quantity") * F.col("times")).alias("q"))
     matched = per_book.join(current.select("book_id", by), "book_id", "inner")
     return matched.groupBy(by).agg(
         F.sum("n").cast("long").alias("sale_rows"), F.sum("q").cast("long").alias("quantity_total")

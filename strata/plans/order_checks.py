@@ -40,16 +40,17 @@ def redelivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order numbers delivered more than once: rows, files and distinct variants.
 
     Variants compare (order_timestamp, customer_id, quantity, books) as one
-    struct, so nulls equal nulls.
+    struct, so nulls equal nulls.  The repeated numbers are found first, so only
+    their rows are compared.
     """
     orders = inputs.book_orders(spark, source_dir).filter(F.col("order_id").isNotNull())
+    repeated = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     variant = F.struct("order_timestamp", "customer_id", "quantity", "books")
-    agg = orders.groupBy("order_id").agg(
+    return orders.join(repeated, "order_id", "left_semi").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("landing_file").alias("files"),
         F.count_distinct(variant).alias("variants"),
     )
-    return agg.filter(F.col("rows") > 1)
 
 
 def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

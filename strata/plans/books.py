@@ -57,6 +57,13 @@ def author_counts(current: DataFrame) -> DataFrame:
     )
 
 
+#: The sales of books still in the catalogue; ``silver`` and ``catalogue`` name the tables.
+SALES_QUERY = """
+    WITH ordered AS (SELECT explode(books.book_id) AS book_id, quantity FROM {silver})
+    SELECT title, quantity FROM {catalogue} JOIN ordered USING (book_id)
+"""
+
+
 def sales(silver: DataFrame, current: DataFrame) -> DataFrame:
     """One row per ordered book element still in the catalogue.
 
@@ -64,10 +71,7 @@ def sales(silver: DataFrame, current: DataFrame) -> DataFrame:
     the element's own quantity, so summing it overcounts multi-book orders.
     Sales of deleted books vanish and retitled books show the new title.
     """
-    lines = silver.select("quantity", F.explode("books").alias("book"))
-    books = current.select("book_id", "title")
-    joined = lines.join(books, F.col("book.book_id") == books["book_id"], "inner")
-    return joined.select("title", "quantity")
+    return silver.sparkSession.sql(SALES_QUERY, silver=silver, catalogue=current)
 
 
 def sales_totals(orders: DataFrame, profiles: DataFrame, current: DataFrame, by: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import fs
-from strata.plans.books import author_counts, book_feed, sales, valid_book_number
+from strata.plans.books import SALES_QUERY, author_counts, book_feed, sales, valid_book_number
 from strata.plans.medallion_stream import last_commit, table_stream
 from strata.operators.quality import rule_totals
 from strata.plans.orders import (
@@ -164,12 +164,8 @@ class BookstoreFlows:
         )
         if fs.exists(self.spark, self.path("validated_orders_silver", gen)):
             # The sales view: evaluated from the current tables at each read.
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {db}.`book_sales` AS "
-                "SELECT b.title, o.quantity "
-                f"FROM (SELECT *, explode(books) AS book FROM {db}.`validated_orders_silver`) o "
-                f"JOIN {db}.`current_books` b ON o.book.book_id = b.book_id"
-            )
+            query = SALES_QUERY.format(silver=f"{db}.`validated_orders_silver`", catalogue=f"{db}.`current_books`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {db}.`book_sales` AS {query}")
             self._registered["views"] = gen
 
     # --- refresh ---------------------------------------------------------------

@@ -17,7 +17,7 @@ single materialisation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import fs
@@ -60,3 +60,20 @@ def with_next_sequence(
     return joined.withColumn(out, F.when(same_key, succ.getField(seq))).drop(
         "_pid", "_succ", "_next_head"
     )
+
+
+def with_place(df: DataFrame, group: str, *order: Column) -> DataFrame:
+    """Add ``place``: each row's position from 1 in its group, in a strict ``order``.
+
+    Many tasks number a large group: each counts from 1, and then adds what the
+    earlier tasks hold of the group.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged, _ = fs.materialize(
+        df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id()), "places"
+    )
+    local = F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    held = ranged.groupBy("_pid", group).agg(F.count("*").alias("_held"))
+    before = held.select("_pid", group, F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
+    return ranged.join(before, ["_pid", group]).withColumn("place", local + F.col("_before")).drop("_pid", "_before")

@@ -115,6 +115,17 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_run_folder(spark: SparkSession, name: str) -> str:
+    """The same folder for the same ``name`` throughout a run, so that a table stored there is replaced."""
+    key = (spark.sparkContext.applicationId, name)
+    if key not in _KEPT:
+        _KEPT[key] = new_run_folder(spark, name)
+    return _KEPT[key]
+
+
+_KEPT: dict[tuple[str, str], str] = {}
+
+
 def materialize(df, label: str):
     """Write ``df`` once to a fresh Parquet folder in the work root; read it back.
 

@@ -5,7 +5,7 @@ from strata.operators.cdc import ChangeFeed, as_of, deleted_keys, latest_state,
 from strata.operators.histogram import histogram, histograms
 from strata.operators.lookup import enrich, latest_per_key
 from strata.operators.quality import Rule, expect_or_drop, rule_counts
-from strata.operators.sequence import with_next_sequence
+from strata.operators.sequence import with_next_sequence, with_running_sums
 
 __all__ = [
     "asof_join",
@@ -24,4 +24,5 @@ __all__ = [
     "scd2",
     "versions",
     "with_next_sequence",
+    "with_running_sums",
 ]

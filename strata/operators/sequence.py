@@ -62,18 +62,21 @@ def with_next_sequence(
     )
 
 
-def with_place(df: DataFrame, group: str, *order: Column) -> DataFrame:
-    """Add ``place``: each row's position from 1 in its group, in a strict ``order``.
+def with_running_sums(df: DataFrame, order: list[Column | str], sums: dict[str, Column | str], group: tuple[str, ...] = ()) -> DataFrame:
+    """Add running sums (``sums``: new column to what it adds up) in a strict ``order``.
 
-    Many tasks number a large group: each counts from 1, and then adds what the
-    earlier tasks hold of the group.
+    With ``group``, whose columns may not be null, each group has its own sums.
+    Many tasks share a large group: each adds up its own rows, and then what the
+    earlier tasks hold of the group, a table of one row per task and group.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged, _ = fs.materialize(
-        df.repartitionByRange(n, F.col(group), *order).withColumn("_pid", F.spark_partition_id()), "places"
+        df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()), "running-sums"
     )
-    local = F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
-    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    held = ranged.groupBy("_pid", group).agg(F.count("*").alias("_held"))
-    before = held.select("_pid", group, F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
-    return ranged.join(before, ["_pid", group]).withColumn("place", local + F.col("_before")).drop("_pid", "_before")
+    keys, added = ["_pid", *group], {out: F.col(c) if isinstance(c, str) else c for out, c in sums.items()}
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    held = ranged.groupBy(*keys).agg(*(F.sum(c).alias(f"_{out}") for out, c in added.items()))
+    before = held.select(*keys, *(F.coalesce(F.sum(f"_{out}").over(earlier), F.lit(0)).alias(f"_{out}") for out in added))
+    own = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {out: (F.sum(c).over(own) + F.col(f"_{out}")).cast("long") for out, c in added.items()}
+    return ranged.join(before, keys).withColumns(totals).drop("_pid", *(f"_{out}" for out in added))

@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators import ChangeFeed, cdc
+from strata.operators import ChangeFeed, cdc, with_running_sums
 from strata.plans import inputs
 from strata.plans.books import book_feed, valid_changes
-from strata.plans.order_checks import cumulative_by_file
 from strata.plans.reference_sql import BOOK_CHANGES
 
 
@@ -48,7 +47,7 @@ def live_books_per_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     deltas = flips.groupBy("landing_file").agg(F.sum("delta").alias("delta"))
     joined = per_file.join(deltas, "landing_file", "left").fillna(0, ["delta"])
-    out = cumulative_by_file(joined, {"bronze_rows": "changes", "live_books": "delta"})
+    out = with_running_sums(joined, ["landing_file"], {"bronze_rows": "changes", "live_books": "delta"})
     return out.select(
         "landing_file",
         F.col("changes").cast("long"),

@@ -17,7 +17,7 @@ from strata import fs
 from strata.functions import change_instant, epoch_to_instant, instant_utc_midnight
 from strata.operators import ChangeFeed, Rule, asof_join, cdc, expect_or_drop
 from strata.plans import inputs
-from strata.plans.orders import customer_lookup, validated_orders
+from strata.plans.orders import customer_lookup, validated_orders, write_mart
 from strata.plans.reference_sql import BOOK_CHANGES, BOOK_PAYLOAD_DESC, CURRENT_BOOKS, VALIDATED_SILVER, ts_of_instant
 
 BOOK_PAYLOAD = ["title", "author", "category", "price"]
@@ -151,9 +151,8 @@ def books_as_of(spark: SparkSession, source_dir: str, at: datetime = DEFAULT_AS_
 
 def author_book_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold: live books per author, stored and replaced on each refresh."""
-    path = f"{fs.new_run_folder(spark, 'author_book_counts')}/table"
-    author_counts(current_books_of(inputs.book_changes(spark, source_dir))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    counts = author_counts(current_books_of(inputs.book_changes(spark, source_dir)))
+    return write_mart(spark, source_dir, counts, "author_book_counts")
 
 
 def _silver(spark: SparkSession, source_dir: str) -> DataFrame:

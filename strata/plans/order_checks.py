@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_to_instant, epoch_utc_midnight, file_window_start
+from strata.operators import with_running_sums
 from strata.plans import inputs
 from strata.plans.reference_sql import epoch_day, epoch_ts
 
@@ -93,17 +94,6 @@ def landing_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.groupBy("landing_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def cumulative_by_file(per_file: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Running sums over landing files in name order.
-
-    ``per_file`` has one row per file (a table as long as the file list, which
-    is why a single ordered window is fine here).  ``columns`` maps an output
-    column to the per-file column it accumulates.
-    """
-    w = Window.orderBy("landing_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_file.withColumns({out: F.sum(src).over(w).cast("long") for out, src in columns.items()})
-
-
 def bronze_growth_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order landing file: its rows, and bronze and silver totals so far.
 
@@ -126,7 +116,7 @@ def bronze_growth_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.sum(F.col("n") * F.col("m")).alias("silver_new"))
     )
     joined = per_file.join(silver, "landing_file", "left").fillna(0, ["silver_new"])
-    out = cumulative_by_file(joined, {"bronze_rows": "rows", "silver_rows": "silver_new"})
+    out = with_running_sums(joined, ["landing_file"], {"bronze_rows": "rows", "silver_rows": "silver_new"})
     return out.select("landing_file", F.col("rows").cast("long"), "bronze_rows", "silver_rows")
 
 

@@ -15,6 +15,8 @@ customer id exported twice yields two silver rows, as in any join.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,21 +127,24 @@ def daily_customer_books(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(gold_path)
 
 
-def write_mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Store a mart, replacing any earlier version, and read it back."""
-    path = f"{fs.new_run_folder(spark, name)}/table"
+def write_mart(spark: SparkSession, source_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Store a mart over ``source_dir``, in place of the run's earlier version, and read it back.
+
+    ``strata.plans.views`` keeps marts in the catalog, from run to run.
+    """
+    path = fs.kept_run_folder(spark, f"{name}-{zlib.crc32(source_dir.encode()):08x}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def china_daily_customer_books(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold mart for customers whose profile country is exactly 'China'."""
-    return write_mart(spark, country_mart(validated_silver(spark, source_dir), "China"), "china_daily_customer_books")
+    return write_mart(spark, source_dir, country_mart(validated_silver(spark, source_dir), "China"), "china_daily_customer_books")
 
 
 def france_daily_customer_books(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold mart for customers whose profile country is exactly 'France'."""
-    return write_mart(spark, country_mart(validated_silver(spark, source_dir), "France"), "france_daily_customer_books")
+    return write_mart(spark, source_dir, country_mart(validated_silver(spark, source_dir), "France"), "france_daily_customer_books")
 
 
 def country_daily_books(spark: SparkSession, source_dir: str, country: str = "China") -> DataFrame:

@@ -6,6 +6,7 @@ from strata.sources.files import (
     all_text,
     file_inventory,
     infer_schema,
+    misfits,
     read_csv,
     read_files,
     schema_table,
@@ -20,6 +21,7 @@ __all__ = [
     "all_text",
     "file_inventory",
     "infer_schema",
+    "misfits",
     "read_csv",
     "read_files",
     "schema_table",

@@ -108,6 +108,17 @@ def stream_files(
     return reader.load(path)
 
 
+def misfits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Lines of the JSON files in ``path`` with a value that does not fit ``schema``, or that are no JSON.
+
+    A load with this schema leaves such values null.  Columns: file_name, line.
+    """
+    whole = T.StructType([*schema.fields, T.StructField("_misfit", T.StringType())])
+    parsed = F.from_json("line", whole, {"columnNameOfCorruptRecord": "_misfit"})
+    lines = spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return lines.where(parsed["_misfit"].isNotNull())
+
+
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A schema as rows: position (1-based), column_name, data_type."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from strata.plans import books, ingest
 from strata.plans.flows import BookstoreFlows, Landing
+from strata.sources import misfits, stored_schema
 
 # Made-up change rows.
 GOOD = {"book_id": "B1", "title": "T", "author": "A", "category": "C", "price": "5", "row_status": "INSERT", "row_time": "2026-01-01T00:00:00.500Z", "landing_file": "1"}
@@ -49,6 +50,14 @@ def test_first_file_does_not_decide_the_columns(spark, scratch):
     ingest.ingest_json_orders(spark, f"{scratch}/orders", f"{scratch}/o", f"{scratch}/oc", f"{scratch}/os")
     assert spark.read.parquet(f"{scratch}/o").selectExpr("books.subtotal").count() == 1
 
+    # A later value of another type: the rest of its row is loaded, and the line can be found.
+    land(f"{scratch}/orders", "2", order | {"order_id": "O2", "quantity": "three"}, order | {"order_id": "O3"})
+    ingest.ingest_json_orders(spark, f"{scratch}/orders", f"{scratch}/o", f"{scratch}/oc", f"{scratch}/os")
+    loaded = {r["order_id"]: r["quantity"] for r in spark.read.parquet(f"{scratch}/o").collect()}
+    assert loaded == {"O1": 1, "O2": None, "O3": 1}
+    schema = stored_schema(spark, f"{scratch}/orders", "json", f"{scratch}/os")
+    assert [(r["file_name"], json.loads(r["line"])["order_id"]) for r in misfits(spark, f"{scratch}/orders", schema).collect()] == [("2.json", "O2")]
+
 
 def test_catalogue_at_a_fraction_of_a_second(spark, scratch):
     spark.createDataFrame([GOOD]).write.parquet(f"{scratch}/book_changes.parquet")

@@ -201,7 +201,7 @@ def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("known").isNull().alias("no_customer"),
         F.coalesce(F.col("quantity") <= 0, F.lit(True)).alias("no_quantity"),
     )
-    return write_mart(spark, flagged.where("no_order_id or no_customer or no_quantity"), "rejected_orders")
+    return write_mart(spark, source_dir, flagged.where("no_order_id or no_customer or no_quantity"), "rejected_orders")
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

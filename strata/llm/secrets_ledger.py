@@ -57,7 +57,15 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY"),
+    # All up to the END marker is the key, however its lines are broken, quoted or headed.  Of a key
+    # cut off before that marker: header lines, base64, and line breaks, escaped ones too.
+    Rule(
+        "private_key", 2,
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+        r"|(?:\s++|\\++[nrt/]|(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]++)*+)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY",
+    ),
     Rule("forge_token", 1, r"(?<![A-Za-z0-9])gh[pousr]_[A-Za-z0-9]++", r"gh[pousr]_[A-Za-z0-9]", least=36),
     Rule("web_token", 1, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", r"eyJ[A-Za-z0-9_-]", least=40),
 )
@@ -137,8 +145,11 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a marker in place of every secret in ``text``."""
-    for rule in rules:
+    """``docs`` with a marker in place of every secret in ``text``.
+
+    Private keys go first: a marker inside one, where another rule matches too, could end its match.
+    """
+    for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
         docs = docs.withColumn("text", F.when(F.col("text").rlike(rule.hint), _marked(rule)).otherwise(F.col("text")))
     return docs
 

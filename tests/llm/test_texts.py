@@ -92,6 +92,22 @@ def test_redacted_texts_hold_no_secrets(docs, texts, scratch):
     assert all(after[i] == t for i, t in enumerate(texts) if not _secret_base(t or ""))
 
 
+def test_private_keys_are_removed_whole(spark, scratch):
+    # Made-up keys: no real key material.
+    body = ["MIIBmadeupkey+/" + c * 49 for c in "abc"]
+    head = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", ""]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    forms = ["\n".join([begin, *lines, end]) for lines in (body, head + body)]
+    forms += [f.replace("\n", "\\n") for f in forms] + ['\\n" +\n  "'.join([begin, *body, end]), "\n".join([begin, *(body * 3_000), end])]
+    cut_off = [f.removesuffix(end) for f in forms[:4]]
+    texts = [f'{{"key": "{f}", "next": 1}}' for f in forms + cut_off]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert set(by_id(secrets_ledger.redact(docs), "text").values()) == {'{"key": "[REMOVED]", "next": 1}'}
+    found = {r["path"]: r["findings"] for r in secrets_ledger.scan(docs.withColumnRenamed("doc_id", "path"), f"{scratch}/ledger").collect()}
+    for i, form in enumerate(forms + cut_off):
+        assert [(f.start, f.end) for f in found[i] if f.kind == "private_key"] == [(9, 9 + len(form))]
+
+
 def _fingerprint(text: str) -> int:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -3,8 +3,9 @@
 A graph links every vector to its nearest known neighbours.  It starts from
 groups of vectors on the same side of random planes.  Each round then joins the
 neighbours of every vector with each other, since a neighbour of a neighbour is
-likely one too (Dong et al., 2011).  Queries walk the graph greedily: each step
-looks at the neighbours of the best vectors found so far.
+likely one too (Dong et al., 2011), until few links change.  Queries walk the
+graph greedily: each step looks at the neighbours of the best vectors found so
+far, until that finds no better ones.  Both take more steps on larger tables.
 
 Equal vectors are one node, so thousands of copies neither crowd the graph nor
 fill a task; results list the copies with the smallest ids.
@@ -12,6 +13,8 @@ fill a task; results list the copies with the smallest ids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,22 +25,24 @@ from strata.llm.vectors import matrix, usable
 from strata.plans.inputs import table
 
 NEIGHBOURS = 28
-ROUNDS = 2
+#: Rounds go on until no more than this share of all links is new.
+SETTLED = 0.001
 #: Links that a round joins with each other: a node's nearest, and as many that point to it.
 JOINED = 10
 #: Better links that each join may propose to a node.
 PROPOSED = 5
 #: Random partitions that the graph starts from, and the vectors in one of their groups, about.
 PARTITIONS, GROUP_SIZE = 10, 2_000
-#: Steps of a search, nodes that each step expands, and nodes that it remembers.
-STEPS, EXPANDED, REMEMBERED = 3, 32, 160
+#: Nodes that each step of a search expands, and nodes that it remembers.
+EXPANDED, REMEMBERED = 32, 160
 _EDGES = "a long, b long, near double"
 
 
 def _nearest(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best links of every node."""
+    """The ``k`` best links of every node; ``fresh`` are those that no older link equals."""
     best = Window.partitionBy("a").orderBy(F.desc("near"), "b")
-    return edges.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
+    links = edges.groupBy("a", "b").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
+    return links.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
 
 
 def _top_links(ids: np.ndarray, x: np.ndarray, k: int, worst: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -79,52 +84,58 @@ def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     sided, _ = materialize(nodes.mapInArrow(side, "p int, code long, vec_id long, x array<float>"), "plane-sides")
     sizes = sided.groupBy("p", "code").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("parts"))
     dealt = sided.join(sizes, ["p", "code"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    return _nearest(dealt.groupBy("p", "code", "part").applyInArrow(link, _EDGES), neighbours)
+    links = dealt.groupBy("p", "code", "part").applyInArrow(link, _EDGES)
+    return _nearest(links.withColumn("fresh", F.lit(True)), neighbours)
 
 
 def descend(graph: DataFrame, nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """One round of NN-descent: joins the neighbours of every node with each other."""
+    """One round of NN-descent: joins the neighbours of every node with each other.
+
+    Nodes without a fresh link are passed over: their neighbours have met before.
+    """
     close = _nearest(graph, JOINED)
-    back = _nearest(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"), JOINED)
+    back = _nearest(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "near", "fresh"), JOINED)
+    changed = F.max("fresh").over(Window.partitionBy("a"))
     worst = graph.groupBy(F.col("a").alias("b")).agg(F.min("near").alias("worst"))
     known = nodes.select(F.col("vec_id").alias("b"), "x").join(worst, "b", "left").withColumn("worst", F.coalesce("worst", F.lit(-1e300)))
     met = (
-        close.union(back).select("a", "b").distinct().join(known, "b")
+        close.union(back).groupBy("a", "b").agg(F.max("fresh").alias("fresh"))
+        .withColumn("changed", changed).where("changed").select("a", "b").join(known, "b")
         .groupBy("a").agg(F.collect_list("b").alias("ids"), F.collect_list("worst").alias("worst"), F.flatten(F.collect_list("x")).alias("x"))
     )
 
     def link(batches):
         for b in batches:
-            out, flat, at = [], b.column("x").flatten().to_numpy(), 0
-            for ids, worst_ in zip(b.column("ids"), b.column("worst"), strict=True):
-                ids, worst_ = ids.values.to_numpy(), worst_.values.to_numpy()
-                size = len(flat) * len(ids) // len(b.column("ids").flatten())
-                out.append(_top_links(ids, flat[at : at + size].reshape(len(ids), -1), PROPOSED, worst_))
-                at += size
+            out = []
+            for row in zip(b.column("ids"), b.column("worst"), b.column("x"), strict=True):
+                ids, worst_, x = (c.values.to_numpy() for c in row)
+                out.append(_top_links(ids, x.reshape(len(ids), -1), PROPOSED, worst_))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*out, strict=True), "qqd", strict=True)], ["a", "b", "near"])
 
-    return _nearest(graph.union(met.drop("a").mapInArrow(link, _EDGES)), neighbours)
+    found = met.drop("a").mapInArrow(link, _EDGES).withColumn("fresh", F.lit(True))
+    return _nearest(graph.withColumn("fresh", F.lit(False)).union(found), neighbours)
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
     """The nearest known neighbours of every node: ``a``, ``b`` and their inner product ``near``.
 
-    ``nodes`` has ``vec_id`` and ``x`` (floats, all of one length).
+    ``nodes`` has ``vec_id`` and ``x`` (floats).
     """
     graph, folder = materialize(start_graph(nodes), "neighbour-graph")
-    for _ in range(ROUNDS):
+    while graph.where("fresh").count() > SETTLED * graph.count():
         better, new_folder = materialize(descend(graph, nodes), "neighbour-graph")
         delete(nodes.sparkSession, folder)
         graph, folder = better, new_folder
-    return graph
+    return graph.drop("fresh")
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, wanted: int) -> DataFrame:
     """Greedy search from every query's own node: ``query`` and up to ``REMEMBERED`` near nodes.
 
     ``queries`` has one column, the ``vec_id`` of nodes.  Each step compares the
-    query with the neighbours of the best nodes that were not expanded yet.
-    Returned are ``query``, ``b`` and ``near``.
+    query with the neighbours of the best nodes that were not expanded yet.  A
+    query is done when a step finds none of its ``wanted`` nearest.  Returned are
+    ``query``, ``b`` and ``near``.
     """
     queries = queries.toDF("query")
     best = Window.partitionBy("query").orderBy(F.desc("near"), "b")
@@ -136,19 +147,23 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
             near = np.einsum("ij,ij->i", matrix(b.column("asked")), matrix(b.column("x"))).astype(float)
             yield pa.RecordBatch.from_arrays([b.column("query"), b.column("b"), pa.array(near)], ["query", "b", "near"])
 
-    for _ in range(STEPS):
+    done = []
+    while not done or not seen.isEmpty():
         turn = F.row_number().over(Window.partitionBy("query", "expanded").orderBy(F.desc("near"), "b"))
         marked = seen.withColumn("now", ~F.col("expanded") & (turn <= EXPANDED))
         front = marked.where("now").select("query", F.col("b").alias("a"))
         reached = front.join(graph, "a").select("query", "b").where("query <> b").distinct().join(seen.select("query", "b"), ["query", "b"], "left_anti")
         vectors = nodes.select(F.col("vec_id").alias("b"), "x")
         found = reached.join(vectors, "b").join(asked, "query").mapInArrow(compare, "query long, b long, near double")
-        everything = marked.select("query", "b", "near", (F.col("expanded") | F.col("now")).alias("expanded")).union(
-            found.withColumn("expanded", F.lit(False))
+        everything = marked.select("query", "b", "near", (F.col("expanded") | F.col("now")).alias("expanded"), F.lit(False).alias("new")).union(
+            found.select("*", F.lit(False), F.lit(True))
         )
-        kept = everything.withColumn("place", F.row_number().over(best)).where(F.col("place") <= REMEMBERED).drop("place")
-        seen, _ = materialize(kept, "search-step")
-    return seen.select("query", "b", "near")
+        kept = everything.withColumn("place", F.row_number().over(best)).where(F.col("place") <= REMEMBERED)
+        improved = F.max(F.col("new") & (F.col("place") <= wanted)).over(Window.partitionBy("query"))
+        step, _ = materialize(kept.withColumn("improved", improved).drop("place", "new"), "search-step")
+        done.append(step.where("not improved").select("query", "b", "near"))
+        seen = step.where("improved").drop("improved")
+    return reduce(DataFrame.union, done)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -175,8 +190,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     )
     queries = copies.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     graph = build_graph(nodes)
-    near = search(graph, nodes, queries.select("query").distinct())
     # Scores are compared exactly below; a few more nodes than asked for make up for rounding.
+    near = search(graph, nodes, queries.select("query").distinct(), k + 10)
     best = Window.partitionBy("query").orderBy(F.desc("near"), "b")
     near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 10).select("query", F.col("b").alias("node"))
     own = queries.select("query", F.col("query").alias("node")).distinct()

@@ -55,3 +55,24 @@ def test_few_or_no_vectors(spark, vectors):
     for rows, found in ((frame.where("false"), 0), (frame.where("vec_id = 0"), 0), (frame.where("vec_id in (0, 1, 2)"), 2)):
         assert topk.top_k(rows.where("vec_id = 0"), rows, 10).count() == found
         assert neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, 20).count() == found
+
+
+def test_search_goes_on_while_it_finds_better_ones(spark):
+    nodes = spark.createDataFrame([(i, [float(i + 1)]) for i in range(16)], "vec_id long, x array<float>")
+    links = [(i, j, float((i + 1) * (j + 1))) for i in range(16) for j in (i + 1, i + 2) if j < 16]
+    graph = spark.createDataFrame(links, "a long, b long, near double")
+    found = neighbours.search(graph, nodes, nodes.where("vec_id = 0").select("vec_id"), 3)
+    assert [r["b"] for r in found.orderBy(F.desc("near")).limit(3).collect()] == [15, 14, 13]
+
+
+def test_graph_settles_from_a_poor_start(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    angles = rng.permutation(3_000) * 2 * np.pi / 3_000
+    x = np.stack([np.cos(angles), np.sin(angles)], 1)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, x array<float>").cache()
+    links = [(i, int(j), float(x[i] @ x[j]), True) for i in range(len(x)) for j in rng.choice(len(x), 8, replace=False) if i != j]
+    start = spark.createDataFrame(links, "a long, b long, near double, fresh boolean")
+    monkeypatch.setattr(neighbours, "start_graph", lambda nodes: start)
+    graph = neighbours.build_graph(nodes).toPandas()
+    near = np.cos(2.5 * 2 * np.pi / 3_000)  # two on either side
+    assert (np.einsum("ij,ij->i", x[graph["a"]], x[graph["b"]]) > near).sum() >= 0.95 * 4 * len(x)

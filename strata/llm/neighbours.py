@@ -7,12 +7,16 @@ likely one too (Dong et al., 2011), until few links change.  Queries walk the
 graph greedily: each step looks at the neighbours of the best vectors found so
 far, until that finds no better ones.  Both take more steps on larger tables.
 
+Vectors of different lengths are never linked, so each length has a part of the
+graph to itself.
+
 Equal vectors are one node, so thousands of copies neither crowd the graph nor
 fill a task; results list the copies with the smallest ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -45,6 +49,13 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
     return links.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows, apart for every length of ``x``."""
+    lengths = batch.column("x").value_lengths().to_numpy()
+    for n in np.unique(lengths):
+        yield batch.take(pa.array(np.flatnonzero(lengths == n)))
+
+
 def _top_links(ids: np.ndarray, x: np.ndarray, k: int, worst: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """For every vector the ``k`` nearest others in the group, if nearer than its worst link."""
     k = min(k, len(ids) - 1)
@@ -62,17 +73,19 @@ def _top_links(ids: np.ndarray, x: np.ndarray, k: int, worst: np.ndarray | None
 
 def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Links within groups that random planes cut out, for a few sets of planes."""
-    planes = max(0, int(np.log2(max(1, nodes.count() / GROUP_SIZE))))
+    counts = nodes.groupBy(F.size("x").alias("dim")).count().collect()
+    planes_of = {r["dim"]: max(0, int(np.log2(r["count"] / GROUP_SIZE))) for r in counts}
 
     def side(batches):
-        for b in batches:
+        for b in (own for batch in batches for own in _by_length(batch)):
             x, ids = matrix(b.column("x")), b.column("vec_id")
+            planes = planes_of[x.shape[1]]
             for p in range(PARTITIONS):
                 random = np.random.default_rng(p).standard_normal((x.shape[1], planes))
                 code = (x @ random > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(x), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), p, np.int32)), pa.array(code.astype(np.int64)), ids, b.column("x")],
-                    ["p", "code", "vec_id", "x"],
+                    [pa.array(np.full(len(x), p, np.int32)), pa.array(np.full(len(x), x.shape[1], np.int32)), pa.array(code.astype(np.int64)), ids, b.column("x")],
+                    ["p", "dim", "code", "vec_id", "x"],
                 )
 
     def link(group: pa.Table) -> pa.Table:
@@ -81,10 +94,10 @@ def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
         return pa.table({"a": a, "b": b, "near": near})
 
     # A crowded side is dealt out to groups of a bounded size.
-    sided, _ = materialize(nodes.mapInArrow(side, "p int, code long, vec_id long, x array<float>"), "plane-sides")
-    sizes = sided.groupBy("p", "code").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("parts"))
-    dealt = sided.join(sizes, ["p", "code"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    links = dealt.groupBy("p", "code", "part").applyInArrow(link, _EDGES)
+    sided, _ = materialize(nodes.mapInArrow(side, "p int, dim int, code long, vec_id long, x array<float>"), "plane-sides")
+    sizes = sided.groupBy("p", "dim", "code").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("parts"))
+    dealt = sided.join(sizes, ["p", "dim", "code"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    links = dealt.groupBy("p", "dim", "code", "part").applyInArrow(link, _EDGES)
     return _nearest(links.withColumn("fresh", F.lit(True)), neighbours)
 
 
@@ -143,7 +156,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, wanted: int)
     seen = queries.join(graph, queries["query"] == graph["a"]).select("query", "b", "near", F.lit(False).alias("expanded"))
 
     def compare(batches):
-        for b in batches:
+        for b in (own for batch in batches for own in _by_length(batch)):
             near = np.einsum("ij,ij->i", matrix(b.column("asked")), matrix(b.column("x"))).astype(float)
             yield pa.RecordBatch.from_arrays([b.column("query"), b.column("b"), pa.array(near)], ["query", "b", "near"])
 
@@ -171,13 +184,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
     ``vectors`` has ``vec_id`` (unique whole numbers) and ``embedding``.  Returned
     are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is exact; ties
-    go to the smaller ``vec_id``.  A query is not its own neighbour.  Vectors that
-    are null, empty, all zero, of another length than most, or hold a null or
-    non-finite component take no part.
+    go to the smaller ``vec_id``.  A query is not its own neighbour, and only
+    vectors of its length can be.  Vectors that are null, empty, all zero, or hold
+    a null or non-finite component take no part.
     """
     vectors = usable(vectors).where(F.exists("embedding", lambda v: v != 0))
-    common = vectors.groupBy(F.size("embedding").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    vectors = vectors.where(F.size("embedding") == (common["dim"] if common else 0))
 
     content = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.reverse("embedding")).alias("h2")]
     keyed = vectors.select(F.col("vec_id").cast("long"), *content)

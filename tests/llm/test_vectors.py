@@ -76,3 +76,14 @@ def test_graph_settles_from_a_poor_start(spark, monkeypatch):
     graph = neighbours.build_graph(nodes).toPandas()
     near = np.cos(2.5 * 2 * np.pi / 3_000)  # two on either side
     assert (np.einsum("ij,ij->i", x[graph["a"]], x[graph["b"]]) > near).sum() >= 0.95 * 4 * len(x)
+
+
+def test_every_vector_length_is_searched(spark):
+    rng = np.random.default_rng(6)
+    x = {i: rng.normal(size=8 if i % 3 else 5) for i in range(120)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id long, embedding array<double>").repartition(3)
+    found: dict[int, list] = {}
+    for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 10 == 0, 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    same = lambda q: [i for i in x if i != q and len(x[i]) == len(x[q])]
+    assert found == {q: sorted(same(q), key=lambda i: -(x[q] @ x[i]))[:5] for q in range(0, 120, 10)}

@@ -38,7 +38,7 @@ PHRASES = (
 NOTICES = (
     *PHRASES,
     Notice("gpl-3", "gnu general public license version 3", 3),
-    Notice("gpl-2", "gnu general public license version 2", 0),
+    Notice("gpl-2", "gnu general public license version 2", 3),
     Notice("lgpl", "gnu lesser general public license", 3),
     Notice("mpl-2", "mozilla public license version 2", 2),
     Notice("cc-by-sa", "cc by sa", 0),
@@ -65,16 +65,21 @@ def _parts(notice: Notice) -> list[tuple[int, bytes]]:
 
 @functools.cache
 def _fuzzy(notice: Notice) -> regex.Pattern:
-    """The notice with bounded errors; a version number at its end has to be right."""
+    """The notice with bounded errors; a version number at its end has to be right.
+
+    No other number may stand before it, or "version 3. 2. Terms" would name version 2.
+    """
     name = notice.words.rstrip("0123456789")
     version = notice.words[len(name) :]
-    return regex.compile(rb"(?b)(?:%s){e<=%d}%s(?![0-9])" % (regex.escape(name.encode()), notice.edits, version.encode()))
+    pinned = rb"(?<![0-9])(?<![0-9] )" + version.encode() if version else b""
+    return regex.compile(rb"(?b)(?:%s){e<=%d}%s(?![0-9])" % (regex.escape(name.encode()), notice.edits, pinned))
 
 
 def search(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
     """(start, end, edits) of the notice in words joined by spaces, without overlaps of inexact ones.
 
     Every exact place is found, since each is at a fixed distance from its parts.
+    A notice whose first or last word goes on is inexact, by one edit at least.
     """
     whole, found, near = notice.words.encode(), {}, set()
     for offset, part in _parts(notice):
@@ -82,9 +87,9 @@ def search(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
         while at >= 0:
             start = at - offset
             end = start + len(whole)
-            if start >= 0 and joined[start:end] == whole:
-                if joined[max(0, start - 1) : start] in (b"", b" ") and joined[end : end + 1] in (b"", b" "):
-                    found[start] = (start, end, 0)
+            alone = joined[max(0, start - 1) : max(0, start)] in (b"", b" ") and joined[end : end + 1] in (b"", b" ")
+            if start >= 0 and alone and joined[start:end] == whole:
+                found[start] = (start, end, 0)
             elif notice.edits:
                 near.add(max(0, start))
             at = joined.find(part, at + 1)
@@ -94,7 +99,7 @@ def search(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
         if m:
             reach = m.end()
             if not any(s < m.end() and m.start() < e for s, e, _ in found.values()):
-                found[m.start()] = (m.start(), m.end(), sum(m.fuzzy_counts))
+                found[m.start()] = (m.start(), m.end(), max(1, sum(m.fuzzy_counts)))
     return sorted(found.values())
 
 

@@ -186,6 +186,15 @@ def test_exact_phrases_and_small_errors(docs, texts):
     assert notices.search(b"gnu general public license version 4", notices.NOTICES[3]) == []
 
 
+def test_notices_in_longer_words_and_other_spellings():
+    labels = lambda text: {(n.label, e) for n in notices.NOTICES for *_, e in notices.search(b" ".join(notices.words(text)), n)}
+    assert labels(b"Redistribution and use in source and binary forms, with or without modifications, are") == {("bsd", 1)}
+    for version in (b"2", b"3"):
+        assert labels(b"the GNU General Public Licence version " + version) == {("gpl-" + version.decode(), 1)}
+    assert labels(b"GNU General Public License version 3. 2. Terms") == {("gpl-3", 0)}
+    assert labels(b"GNU General Public License version 22") == labels(b"cc by ncx") == set()
+
+
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(spark, docs, texts):
     ranks = bpe.load_ranks(spark)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -103,14 +103,16 @@ def _proportions(given: np.ndarray, counts: np.ndarray, share: np.ndarray) -> tu
 def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learns every language that ``lang`` names from ``text``; rows lacking either are left out.
 
-    Languages with more than ``texts_per_language`` texts learn from about that
-    many.  Trigrams are counted in the cluster; the driver gets the sums.
+    Copies of a text count once.  Languages with more than ``texts_per_language``
+    different texts learn from about that many.  Trigrams are counted in the
+    cluster; the driver gets the sums.
     """
-    labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang is not null and text is not null")
+    different = labelled.select("lang", "hash").distinct().groupBy("lang").count()
     # One number per language, of which the model holds BUCKETS.
-    share = {r["lang"]: min(1.0, texts_per_language / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    share = {r["lang"]: min(1.0, texts_per_language / r["count"]) for r in different.collect()}
     shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair)) if share else F.lit(None).cast("map<string,double>")
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    picked = labelled.where(F.pmod("hash", F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "hash"])
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}

@@ -171,6 +171,15 @@ def test_mixed_and_letterless_texts(spark, docs, texts):
     assert set(by_id(languages.predict(docs, empty), "lang_pred").values()) == {languages.UNKNOWN}
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Made-up texts: one has thousands of copies, the others occur once.
+    texts = ["baba bibi"] * 5_000 + [f"zuzu {a}{b}" for a in "aeiou" for b in "aeiou"]
+    labelled = spark.createDataFrame([("aa", t) for t in texts], "lang string, text string").repartition(4)
+    once = languages.learn(labelled.distinct(), 100)
+    model = languages.learn(labelled, 100)
+    assert model.names == ["aa"] and np.array_equal(model.likelihood, once.likelihood)
+
+
 def test_exact_phrases_and_small_errors(docs, texts):
     found = by_id(notices.find_notices(docs), "n_words", "places")
     for i, text in enumerate(texts):

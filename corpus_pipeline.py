@@ -15,12 +15,13 @@ from strata.plans.inputs import table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in no known language: null texts and texts without letters.
+    """Drops documents in no language: null texts and texts without letters.
 
-    Languages are learned from the documents' own labels.
+    Languages are learned from the documents' own labels; without any label, no
+    language is known, but texts with letters stay.
     """
     found = languages.predict(docs, languages.learn(docs), keep=docs.columns)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    return found.where("has_letters").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

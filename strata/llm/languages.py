@@ -21,7 +21,7 @@ from strata.plans.inputs import table
 
 #: Trigrams are hashed to this many buckets, which bounds a model to as many numbers per language.
 BUCKETS = 65_536
-#: Labelled texts that each language learns from, about: a hash of the text picks them.
+#: Different labelled texts that each language learns from, about: a hash of the text picks them.
 TEXTS_PER_LANGUAGE = 10_000
 ROUNDS = 25
 #: Likelihood that a language in the set has to earn, in units of half the logarithm of the trigram count.
@@ -139,15 +139,17 @@ def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_i
     """The languages of every text.
 
     Reads ``text``; returns one row (the columns in ``keep``, ``lang_pred``,
-    ``score``, ``languages`` map<string, double>) per input row, repeated rows
+    ``score``, ``languages`` map<string, double>, ``has_letters``) per input row, repeated rows
     included.  ``lang_pred`` is the language with the largest share and ``score``
-    that share.  Texts that are null or have no letter get ``und`` and 0.
+    that share.  Texts that are null or have no letter get ``und`` and 0, and so
+    do all if the model knows no language; ``has_letters`` tells them apart.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers per language
 
     def rows(batches):
         for b in batches:
-            found = [shared.value.mixture(t) for t in b.column(len(keep)).to_pylist()]
+            texts = b.column(len(keep)).to_pylist()
+            found = [shared.value.mixture(t) for t in texts]
             best = [next(iter(m.items()), (UNKNOWN, 0.0)) for m in found]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -155,13 +157,14 @@ def predict(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_i
                     pa.array([x[0] for x in best], pa.string()),
                     pa.array([x[1] for x in best], pa.float64()),
                     pa.array([list(m.items()) for m in found], pa.map_(pa.string(), pa.float64())),
+                    pa.array([bool(m) or any(map(str.isalpha, t or "")) for m, t in zip(found, texts, strict=True)], pa.bool_()),
                 ],
-                [*keep, "lang_pred", "score", "languages"],
+                [*keep, "lang_pred", "score", "languages", "has_letters"],
             )
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(
-        rows, f"{kept}, lang_pred string, score double, languages map<string,double>"
+        rows, f"{kept}, lang_pred string, score double, languages map<string,double>, has_letters boolean"
     )
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import bpe, languages, notices, packing, pii, secrets_ledger, simhash
@@ -259,6 +260,15 @@ def test_empty_tables(spark, docs, scratch):
     assert packing.packed_pieces(none).count() == 0
 
 
+def test_unlabelled_documents_stay(spark, docs, texts):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for labels in (docs, unlabelled):
+        kept = {r["doc_id"] for r in corpus_pipeline.with_language(spark, labels, "").collect()}
+        assert kept == {i for i, t in enumerate(texts) if any(c.isalpha() for c in t or "")}
+
+
 def test_document_digests(spark, tmp_path, docs, texts):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(bpe.document_tokens(spark, str(tmp_path)), "n_tokens", "decoded_sha256")

@@ -62,11 +62,10 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
             large.pop()
             continue
         i = bisect_left(large, capacity - a + 1) - 1
-        while i >= 0 and not left[large[i]]:
+        while i >= 0 and left[large[i]] < (2 if large[i] == a else 1):  # the last one of its length takes a shorter one
             i -= 1
         b = large[i] if i >= 0 else 0
         n = left[a] if not b else left[a] // 2 if a == b else min(left[a], left[b])
-        b, n = (b, n) if n else (0, left[a])  # a last one of its length has no partner
         put(a, n, made, 0)
         if b:
             put(b, n, made, a)

@@ -249,6 +249,11 @@ def test_plan_places_every_piece_once(seed):
     assert _check_sequences(rows, 1_024) <= 1.02 * least + 1
 
 
+def test_last_large_piece_of_a_length_finds_a_shorter_partner():
+    for counts, least in (({450: 1, 400: 1}, 1), ({500: 3, 450: 1, 400: 3, 350: 1}, 4)):
+        assert len({s + i for _, _, n, s, _ in packing.plan(counts) for i in range(n)}) == least
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.where("false")
     ranks = bpe.load_ranks(spark)

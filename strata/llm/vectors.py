@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of vectors with finite components only; no empty ones."""
+def usable(vectors: DataFrame, *more: str) -> DataFrame:
+    """``vec_id``, ``embedding`` (doubles) and ``more`` columns of vectors with finite components only; no empty ones."""
     x = F.col("embedding").cast("array<double>")
     wrong = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return vectors.select("vec_id", x.alias("embedding")).where(F.coalesce(F.size("embedding") > 0, F.lit(False)) & ~wrong)
+    return vectors.select("vec_id", x.alias("embedding"), *more).where(F.coalesce(F.size("embedding") > 0, F.lit(False)) & ~wrong)
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -32,12 +32,14 @@ from strata.fs import delete, materialize
 from strata.llm.arrow import utf8_rows
 from strata.plans.inputs import table
 
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 2_000_000
 NO_LANGUAGE = "und"
 
 #: A-Z lower-cased; characters that end a piece become line feeds, tabs become spaces.
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" "))
 _GAP = -1
+#: A place is a chunk's number and, in this many bits, one of its codes.
+_CODE_BITS = 30
 
 
 def _records(chunk: int, codes: np.ndarray, n: np.ndarray, keys: dict[str, pa.Array | np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +59,7 @@ def _word_relation(docs: DataFrame) -> DataFrame:
     """Chunks of all word occurrences, whose groups are the words of each language."""
 
     def chunks(batches):
-        first, made = TaskContext.get().partitionId() << 32, count()
+        first, made = TaskContext.get().partitionId() << 12, count()
         new = lambda: (count(2), {}, [])
         numbers, codes, parts = new()
         size = 0
@@ -90,13 +92,30 @@ def _word_relation(docs: DataFrame) -> DataFrame:
     return named.mapInArrow(chunks, "chunk long, codes binary, code int, n long, lang string, word string")
 
 
-def _longer(relation: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+def _frequent(relation: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, str]:
+    """The groups of all chunks that occur ``least`` times or more in total, as a stored table.
+
+    Counting and the semi-join share one shuffle.  A group has one row per chunk at
+    most: ``place`` tells the chunk and the code there, and ``id`` is the first place.
+    """
+    every = Window.partitionBy(*keys)
+    places = relation.where("codes is null").select((F.shiftleft("chunk", _CODE_BITS) + F.col("code")).alias("place"), *keys, "n")
+    groups = places.select("place", *keys, F.sum("n").over(every).alias("total"), F.min("place").over(every).alias("id"))
+    return materialize(groups.where(F.col("total") >= least), "frequent-groups")
+
+
+def _phrases(frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """Every frequent group once."""
+    return frequent.where("id = place").select("id", *keys, F.col("total").alias("n"))
+
+
+def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The relation of phrases one word longer, of which both shorter halves are frequent.
 
     Their groups are pairs of the halves' ids, ``left`` and ``right``.
     """
-    kept = relation.where("codes is null").join(frequent.select("id", *keys), keys).groupBy("chunk")
-    kept = kept.agg(F.collect_list("code").alias("kept"), F.collect_list("id").alias("ids"))
+    chunk, code = F.shiftright("place", _CODE_BITS), F.col("place").bitwiseAND((1 << _CODE_BITS) - 1)
+    kept = frequent.groupBy(chunk.alias("chunk")).agg(F.collect_list(code).alias("kept"), F.collect_list("id").alias("ids"))
 
     def join(batches):
         for b in batches:
@@ -116,10 +135,6 @@ def _longer(relation: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFr
     return joined.mapInArrow(join, "chunk long, codes binary, code int, n long, left long, right long")
 
 
-def _counted(relation: DataFrame, keys: list[str], least: int) -> DataFrame:
-    return relation.where("codes is null").groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, list[DataFrame]]:
     """All words of every language, counted, and the phrases found ``least`` times or more, by length.
 
@@ -130,20 +145,24 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     relation, folder = materialize(_word_relation(docs), "word-occurrences")
     totals, _ = materialize(relation.groupBy("lang").agg(F.sum("n").alias("n")).where("lang is not null"), "word-totals")
     keys, itself = ["lang", "word"], F.array("n")
-    words = _counted(relation, keys, least).select("*", F.col("word").alias("phrase"), itself.alias("heads"), itself.alias("tails"))
-    found = [materialize(words.withColumn("id", F.monotonically_increasing_id()), "frequent-words")[0]]
+    frequent, groups = _frequent(relation, keys, least)
+    words = _phrases(frequent, keys).select("id", "lang", F.col("word").alias("phrase"), "n", itself.alias("heads"), itself.alias("tails"))
+    found = [materialize(words, "frequent-words")[0]]
     for _ in range(longest - 1):
-        longer, new_folder = materialize(_longer(relation, found[-1], keys), "phrase-occurrences")
-        delete(docs.sparkSession, folder)
+        longer, new_folder = materialize(_longer(relation, frequent), "phrase-occurrences")
+        for old in (folder, groups):
+            delete(docs.sparkSession, old)
         relation, folder, keys = longer, new_folder, ["left", "right"]
+        frequent, groups = _frequent(relation, keys, least)
         left = found[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), "heads")
         right = found[-1].select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
-        phrases = _counted(relation, keys, least).join(left, "left").join(right, "right").select(
-            F.monotonically_increasing_id().alias("id"), "left", "right", "lang", F.concat_ws(" ", "start", "last").alias("phrase"),
+        phrases = _phrases(frequent, keys).join(left, "left").join(right, "right").select(
+            "id", "left", "right", "lang", F.concat_ws(" ", "start", "last").alias("phrase"),
             "n", F.concat("heads", itself).alias("heads"), F.concat("tails", itself).alias("tails"),
         )
         found.append(materialize(phrases, "frequent-phrases")[0])
-    delete(docs.sparkSession, folder)
+    for old in (folder, groups):
+        delete(docs.sparkSession, old)
     return totals, found
 
 

@@ -37,7 +37,9 @@ JOINED = 10
 PROPOSED = 5
 #: Random partitions that the graph starts from, and the vectors in one of their groups, about.
 PARTITIONS, GROUP_SIZE = 10, 2_000
-#: Nodes that each step of a search expands, and nodes that it remembers.
+#: Vectors in a random group, about, which gives links to those that planes separate from all others.
+RANDOM_GROUP_SIZE = 200
+#: Nodes that each step of a search expands, and nodes that it remembers, at least.
 EXPANDED, REMEMBERED = 32, 160
 _EDGES = "a long, b long, near double"
 
@@ -72,17 +74,21 @@ def _top_links(ids: np.ndarray, x: np.ndarray, k: int, worst: np.ndarray | None
 
 
 def start_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Links within groups that random planes cut out, for a few sets of planes."""
-    counts = nodes.groupBy(F.size("x").alias("dim")).count().collect()
-    planes_of = {r["dim"]: max(0, int(np.log2(r["count"] / GROUP_SIZE))) for r in counts}
+    """Links within groups that random planes cut out, for a few sets of planes, and within random groups."""
+    counts = {r["dim"]: r["count"] for r in nodes.groupBy(F.size("x").alias("dim")).count().collect()}
+    planes_of = {dim: max(0, int(np.log2(n / GROUP_SIZE))) for dim, n in counts.items()}
 
     def side(batches):
         for b in (own for batch in batches for own in _by_length(batch)):
             x, ids = matrix(b.column("x")), b.column("vec_id")
             planes = planes_of[x.shape[1]]
-            for p in range(PARTITIONS):
-                random = np.random.default_rng(p).standard_normal((x.shape[1], planes))
-                code = (x @ random > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(x), np.int64)
+            for p in range(PARTITIONS + 1):
+                if p == PARTITIONS:
+                    mixed = ids.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
+                    code = mixed % np.uint64(max(1, counts[x.shape[1]] // RANDOM_GROUP_SIZE))
+                else:
+                    random = np.random.default_rng(p).standard_normal((x.shape[1], planes))
+                    code = (x @ random > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(x), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(x), p, np.int32)), pa.array(np.full(len(x), x.shape[1], np.int32)), pa.array(code.astype(np.int64)), ids, b.column("x")],
                     ["p", "dim", "code", "vec_id", "x"],
@@ -143,11 +149,12 @@ def build_graph(nodes: DataFrame) -> DataFrame:
 
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, wanted: int) -> DataFrame:
-    """Greedy search from every query's own node: ``query`` and up to ``REMEMBERED`` near nodes.
+    """Greedy search from every query's own node: ``query`` and its near nodes.
 
     ``queries`` has one column, the ``vec_id`` of nodes.  Each step compares the
     query with the neighbours of the best nodes that were not expanded yet.  A
-    query is done when a step finds none of its ``wanted`` nearest.  Returned are
+    query is done when a step finds none of its ``wanted`` nearest; it remembers
+    twice as many or more on its way.  Returned are
     ``query``, ``b`` and ``near``.
     """
     queries = queries.toDF("query")
@@ -171,7 +178,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, wanted: int)
         everything = marked.select("query", "b", "near", (F.col("expanded") | F.col("now")).alias("expanded"), F.lit(False).alias("new")).union(
             found.select("*", F.lit(False), F.lit(True))
         )
-        kept = everything.withColumn("place", F.row_number().over(best)).where(F.col("place") <= REMEMBERED)
+        kept = everything.withColumn("place", F.row_number().over(best)).where(F.col("place") <= max(REMEMBERED, 2 * wanted))
         improved = F.max(F.col("new") & (F.col("place") <= wanted)).over(Window.partitionBy("query"))
         step, _ = materialize(kept.withColumn("improved", improved).drop("place", "new"), "search-step")
         done.append(step.where("not improved").select("query", "b", "near"))

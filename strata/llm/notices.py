@@ -9,6 +9,7 @@ Texts are compared as words joined by one space, A-Z lower-cased.
 from __future__ import annotations
 
 import functools
+from bisect import bisect
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -93,12 +94,13 @@ def search(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
             elif notice.edits:
                 near.add(max(0, start))
             at = joined.find(part, at + 1)
-    reach = 0
+    reach, exact = 0, sorted(found)
     for start in sorted(near):
         m = _fuzzy(notice).search(joined, max(reach, start - notice.edits), start + len(whole) + notice.edits + 1)
         if m:
             reach = m.end()
-            if not any(s < m.end() and m.start() < e for s, e, _ in found.values()):
+            after = bisect(exact, m.start() - len(whole))  # the first exact place that does not end before the match
+            if after == len(exact) or exact[after] >= m.end():
                 found[m.start()] = (m.start(), m.end(), max(1, sum(m.fuzzy_counts)))
     return sorted(found.values())
 

@@ -87,7 +87,7 @@ def _proposed(text: str):
     for s, e in _emails(text):
         yield "email", s, e
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")):
             yield "ip", m.start(), m.end()
     for m in _CARD.finditer(text):
         d = _digits(m[0]) if m.end() - m.start() < 40 else ""

@@ -27,6 +27,8 @@ from strata.plans.inputs import table
 BITS = 16
 #: Labelled texts that a model learns from, about, and the share kept back for calibration.
 TEXTS_LEARNED, KEPT_BACK = 10_000, 0.2
+#: Tasks that learn from them; each sends a number per bucket in every step of the fit.
+LEARNING_TASKS = 12
 #: Probability of being good from which a text is kept.
 THRESHOLD = 0.5
 #: Texts with fewer words, or a larger share (in percent) of them in repeated passages, are never kept.
@@ -102,6 +104,7 @@ def learn(labelled: DataFrame) -> QualityModel | None:
     margins of the texts kept back go to the driver, two numbers each.
     """
     labelled = labelled.select("text", "good", F.xxhash64("text").alias("hash")).where("text is not null and good is not null")
+    labelled = labelled.repartition(LEARNING_TASKS)
 
     def count_grams(batches):
         for b in batches:

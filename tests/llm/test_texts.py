@@ -279,3 +279,16 @@ def test_document_digests(spark, tmp_path, docs, texts):
     found = by_id(bpe.document_tokens(spark, str(tmp_path)), "n_tokens", "decoded_sha256")
     for i, text in enumerate(texts):
         assert found[i][1] == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_long_numbers_are_no_obstacle():
+    assert [x[:3] for x in pii.find("0" * 5_000 + ".1.1.255 and " + "9" * 5_000 + ".1.1.1")] == [("ip", 0, 5_008)]
+
+
+def test_every_misspelt_notice_is_found_once():
+    # Made up: misspelt notices between exact ones.
+    notice = notices.PHRASES[0]
+    joined = b" ".join([b"under the mit license so under the mit licence so"] * 3_000)
+    found = notices.search(joined, notice)
+    assert [edits for _, _, edits in found] == [0, 1] * 3_000
+    assert all(a[1] <= b[0] for a, b in zip(found, found[1:], strict=False))

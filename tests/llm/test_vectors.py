@@ -87,3 +87,18 @@ def test_every_vector_length_is_searched(spark):
         found.setdefault(r["query_id"], []).append(r["vec_id"])
     same = lambda q: [i for i in x if i != q and len(x[i]) == len(x[q])]
     assert found == {q: sorted(same(q), key=lambda i: -(x[q] @ x[i]))[:5] for q in range(0, 120, 10)}
+
+
+@pytest.mark.parametrize("apart", [1, 5])
+def test_vectors_away_from_all_others_get_whole_results(spark, apart):
+    rng = np.random.default_rng(7)
+    x = np.concatenate([[1.0, *[0.0] * 15] + 0.01 * rng.normal(size=(4_200, 16)), [-1.0, *[0.0] * 15] + 0.01 * rng.normal(size=(apart, 16))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id").isin(0, 4_200), 20).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in found} == {(0, 20), (4_200, 20)}
+
+
+def test_many_neighbours(spark):
+    x = np.random.default_rng(9).normal(size=(400, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(frame, F.col("vec_id") == 3, 250).count() == 250

@@ -40,7 +40,7 @@ from strata.plans.orders import (
 )
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
 from strata.operators import enrich
-from strata.sources import ensure_database, read_files, register_table, stored_schema, stream_files
+from strata.sources import ensure_database, read_files, register_table, stream_files
 from strata.streaming import AVAILABLE_NOW, CdcTarget, run_append, run_rule_totals
 
 DATASETS = [
@@ -62,7 +62,7 @@ ORDER_FIELDS = (
     "books array<struct<book_id: string, quantity: bigint, subtotal: bigint>>, landing_file string"
 )
 BOOK_CHANGE_FIELDS = ", ".join(f"{c} string" for c in BOOK_CHANGE_COLUMNS)
-PROFILE_COLUMNS = ["customer_id", "email", "profile", "updated"]
+PROFILE_FIELDS = "customer_id string, email string, profile string, updated bigint"
 
 COMMENTS = {
     "orders_json_bronze_stream": "Raw book orders loaded incrementally from the JSON order files",
@@ -205,9 +205,7 @@ class BookstoreFlows:
         spark = self.spark
         raw = stream_files(spark, self.landing.orders, "json", self._schema(gen, "orders_json"), needed=ORDER_FIELDS)
         run_append(raw.select(*ORDER_COLUMNS), self.path("orders_json_bronze_stream", gen), self._checkpoint(gen, "orders_bronze"), mode)
-        # The export's schema is inferred once per generation and stored, saving a pass per refresh.
-        schema = stored_schema(spark, self.landing.customers, "json", self._schema(gen, "customers_json"))
-        profiles = read_files(spark, self.landing.customers, "json", schema).select(*PROFILE_COLUMNS)
+        profiles = read_files(spark, self.landing.customers, "json", PROFILE_FIELDS)
         profiles.write.mode("overwrite").parquet(self.path("customer_lookup_refresh", gen))
         # Parsed once per refresh; the stream-static join re-reads its static side each micro-batch.
         parsed = f"{self._gen_root(gen)}/work/customer_lookup_parsed"

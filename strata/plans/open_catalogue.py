@@ -30,6 +30,18 @@ def change_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, with a number after each that differs from an earlier one in case only."""
+    out: dict[str, str] = {}
+    for name in names:
+        new, number = name, 1
+        while new.lower() in out:
+            number += 1
+            new = f"{name}_{number}"
+        out[new.lower()] = new
+    return list(out.values())
+
+
 class OpenCatalogue:
     """A bronze log and a current-state target under ``root``, fed from ``landing``."""
 
@@ -49,6 +61,7 @@ class OpenCatalogue:
     def read(self) -> DataFrame:
         """Live books with every field that the feed ever carried; null where a book's latest change lacks it."""
         keys = self.spark.read.parquet(self.bronze).select(F.explode(f"{MORE}.key").alias("key")).distinct()
-        names = sorted(r["key"] for r in keys.collect())  # field names, however many changes there are
-        more = F.map_from_entries(MORE)
-        return self.target.read().select("*", *(more[n].alias(n) for n in names)).drop(MORE)
+        fields = sorted(r["key"] for r in keys.collect())  # field names, however many changes there are
+        current, more = self.target.read(), F.map_from_entries(MORE)
+        names = distinct_names([*current.columns, *fields])[len(current.columns) :]
+        return current.select("*", *(more[f].alias(n) for f, n in zip(fields, names, strict=True))).drop(MORE)

@@ -13,6 +13,9 @@ from strata import fs
 from strata.operators import ChangeFeed, cdc
 from strata.plans import inputs
 
+USER_CHANGE_FIELDS = "userId bigint, name string, city string, operation string, sequenceNum bigint, landing_file string"
+
+
 def user_feed() -> ChangeFeed:
     """Key userId, sequence sequenceNum, delete on operation DELETE."""
     return ChangeFeed(

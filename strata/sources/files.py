@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from strata import fs
 
 
-def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None, **options) -> DataFrame:
+def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None, **options) -> DataFrame:
     """Batch read of every file in ``path`` (formats: parquet, json, csv, ...)."""
     reader = spark.read.format(fmt).options(**{k: str(v) for k, v in options.items()})
     if schema is not None:

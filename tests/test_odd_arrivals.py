@@ -7,8 +7,9 @@ import os
 from datetime import datetime, timedelta, timezone
 
 from strata.plans import books, ingest
-from strata.plans.flows import BookstoreFlows, Landing
+from strata.plans.flows import BOOK_CHANGE_FIELDS, BookstoreFlows, Landing
 from strata.sources import misfits, stored_schema
+from strata.streaming import CdcTarget
 
 # Made-up change rows.
 GOOD = {"book_id": "B1", "title": "T", "author": "A", "category": "C", "price": "5", "row_status": "INSERT", "row_time": "2026-01-01T00:00:00.500Z", "landing_file": "1"}
@@ -59,6 +60,22 @@ def test_first_file_does_not_decide_the_columns(spark, scratch):
     assert [(r["file_name"], json.loads(r["line"])["order_id"]) for r in misfits(spark, f"{scratch}/orders", schema).collect()] == [("2.json", "O2")]
 
 
+def test_targets_start_from_a_file_of_deletes(spark, scratch):
+    land(f"{scratch}/books", "1", DELETE)
+    for scd in (1, 2):
+        target = CdcTarget(spark, f"{scratch}/t{scd}", books.book_feed(), scd_type=scd, buckets=2)
+        ingest.apply_change_stream(
+            spark, f"{scratch}/books", "json", target, f"{scratch}/c{scd}", f"{scratch}/s{scd}", infer_types=False, needed=BOOK_CHANGE_FIELDS
+        )
+        assert target.read().isEmpty()
+
+
+def test_export_without_any_email(spark, scratch):
+    land(f"{scratch}/customers", "1", {"customer_id": "C1", "updated": 1})
+    loaded = ingest.refresh_customer_lookup(spark, f"{scratch}/customers", f"{scratch}/lookup")
+    assert [tuple(r) for r in loaded.collect()] == [("C1", None, None, 1)]
+
+
 def test_catalogue_at_a_fraction_of_a_second(spark, scratch):
     spark.createDataFrame([GOOD]).write.parquet(f"{scratch}/book_changes.parquet")
     at = datetime(2026, 1, 1, 0, 0, 0, 500_000, timezone.utc)

@@ -31,3 +31,12 @@ def test_new_fields_arrive_later(spark, scratch):
     assert set(found) == {"B1", "B2"}
     assert (found["B1"]["title"], found["B1"]["shelf"]) == ("one", None)
     assert (found["B2"]["shelf"], found["B2"]["pages"]) == ("S", "12")
+
+
+def test_names_that_differ_in_case_only(spark, scratch):
+    catalogue = OpenCatalogue(spark, f"{scratch}/landing", f"{scratch}/root", buckets=2)
+    land(f"{scratch}/landing", "1.json", {"book_id": "B1", "title": "one", "Title": "two", "Shelf": "S", "shelf": "t", "row_time": "2026-01-01T00:00:00Z"})
+    catalogue.refresh()
+    catalogue.read().write.parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored").first()
+    assert (stored["title"], stored["Title_2"], stored["Shelf"], stored["shelf_2"]) == ("one", "two", "S", "t")

@@ -29,6 +29,35 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def made(path: str) -> str:
+    """Notes that this run is about to make the folder ``path``, which must be a new one; returns it."""
+    _MADE.add(path.rstrip("/"))
+    return path
+
+
+def delete_made(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` if this run made it; what an earlier run left is the operator's to remove."""
+    if path.rstrip("/") not in _MADE:
+        return False
+    delete(spark, path)
+    _MADE.discard(path.rstrip("/"))
+    return True
+
+
+_MADE: set[str] = set()
+
+
+def switch_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file at once: a reader finds the old text or the new one, also after a crash."""
+    jvm, aside = spark.sparkContext._jvm, f"{path}.{uuid.uuid4().hex[:8]}"
+    write_text(spark, aside, text)
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    old, new = jvm.org.apache.hadoop.fs.Path(aside), jvm.org.apache.hadoop.fs.Path(path)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new, overwrite)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _path(spark, path)
     out = fs.create(p, True)

@@ -31,6 +31,11 @@ def book_feed() -> ChangeFeed:
     )
 
 
+def book_log(changes: DataFrame) -> DataFrame:
+    """A target's stored changes with plain names: the book, its payload, ``sequence`` and ``deleted``."""
+    return changes.select("book_id", *BOOK_PAYLOAD, F.col(cdc.SEQ).alias("sequence"), F.col(cdc.DELETED).alias("deleted"))
+
+
 def valid_book_number() -> Rule:
     """Rule: a change must name a book."""
     return Rule("valid_book_number", F.col("book_id").isNotNull())
@@ -273,6 +278,14 @@ def author_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
+# The change log after it was compacted: every book's latest change, deletes too.
+COMPACTED_BOOK_LOG_SQL = f"""
+    SELECT book_id, title, author, category, price, {ts_of_instant('seq')} AS sequence, del AS deleted FROM (
+        SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY seq DESC, del DESC, {BOOK_PAYLOAD_DESC}) AS rn
+        FROM ({BOOK_CHANGES}))
+    WHERE rn = 1
+"""
+
 
 CURRENT_BOOKS_SQL = CURRENT_BOOKS
 

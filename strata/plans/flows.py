@@ -10,17 +10,25 @@ Books flow: JSON change files → bronze change log (all text) → current books
 view, stamped) → book sales (view over the orders silver and current books,
 evaluated at read).
 
-``refresh`` folds newly landed files into every table in dependency order;
-``full_refresh`` rebuilds everything from all landing files.  A full refresh
-writes a new storage generation (tables, checkpoints and stored schemas
-together) and switches a pointer to it when done, so nothing from an earlier
-run can leak in and readers see the old generation until the new one is
-complete.  Old generations are left for the operator to remove.
+``refresh`` folds newly landed files into every table in dependency order.
+Streamed tables go on from their checkpoints.  Every other table is stored with a
+note of the bronze commits that it holds, and rebuilt only when those are behind.
+So a refresh that was cut off between any two steps is made good by the next one,
+new files or not.  ``running`` keeps both flows loading until it is left.
+
+``full_refresh`` rebuilds everything from all landing files.  It writes a new
+storage generation (tables, checkpoints and stored schemas together) and switches
+a pointer to it when done, so nothing from an earlier run can leak in and readers
+see the old generation until the new one is complete.  The old one is then
+removed if the same run made it; others are left for the operator.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +48,17 @@ from strata.plans.orders import (
 )
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
 from strata.operators import enrich
-from strata.sources import ensure_database, read_files, register_table, stream_files
-from strata.streaming import AVAILABLE_NOW, CdcTarget, run_append, run_rule_totals
+from strata.sources import TableSet, ensure_database, read_files, register_table, register_view, stream_files
+from strata.streaming import (
+    AVAILABLE_NOW,
+    PROCESSING_TIME,
+    CdcTarget,
+    StreamGroup,
+    run_append,
+    run_rule_totals,
+    start_append,
+    start_foreach_batch,
+)
 
 DATASETS = [
     "orders_json_bronze_stream",
@@ -55,6 +72,9 @@ DATASETS = [
     "book_sales",
 ]
 
+#: Tables that are replaced as a whole; the other stored ones grow.
+REPLACED = ["customer_lookup_refresh", "china_daily_customer_books", "france_daily_customer_books", "author_book_counts"]
+
 BOOK_CHANGE_COLUMNS = ["book_id", "title", "author", "category", "price", "row_status", "row_time", "landing_file"]
 #: The same columns with their types, which a first file of deletes or of empty lists does not show.
 ORDER_FIELDS = (
@@ -113,8 +133,11 @@ class BookstoreFlows:
             self.spark.catalog.refreshTable(qualified)
             return
         ensure_database(self.spark, self.database, f"{self.root}/catalog")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        register_table(self.spark, qualified, path, COMMENTS.get(name))
+        if name in REPLACED:
+            register_view(self.spark, qualified, path, COMMENTS[name])
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            register_table(self.spark, qualified, path, COMMENTS.get(name))
         self._registered[qualified] = path
 
     # --- storage generations ---------------------------------------------------
@@ -132,7 +155,9 @@ class BookstoreFlows:
         return f"{self.root}/{gen}"
 
     def path(self, name: str, gen: str | None = None) -> str:
-        return f"{self._gen_root(gen or self.generation())}/tables/{name}"
+        """Where a table lies now."""
+        root = f"{self._gen_root(gen or self.generation())}/tables/{name}"
+        return TableSet(self.spark, root).path(name) if name in REPLACED else root
 
     def _checkpoint(self, gen: str, name: str) -> str:
         return f"{self._gen_root(gen)}/checkpoints/{name}"
@@ -150,7 +175,7 @@ class BookstoreFlows:
     def _register_all(self, gen: str) -> None:
         """Register stored tables, then the views over them (if a database is set)."""
         for name in COMMENTS:
-            if fs.exists(self.spark, self.path(name, gen)):
+            if fs.exists(self.spark, f"{self._gen_root(gen)}/tables/{name}"):
                 self._register(gen, name)
         if self.database is None or not fs.exists(self.spark, self._books_target(gen).target_path):
             return
@@ -168,15 +193,54 @@ class BookstoreFlows:
             self.spark.sql(f"CREATE OR REPLACE VIEW {db}.`book_sales` AS {query}")
             self._registered["views"] = gen
 
+    # --- what each table holds --------------------------------------------------
+
+    def _loaded(self, gen: str, bronze: str) -> dict:
+        """The newest commit of a bronze table and the last landing file in it."""
+        path, noted = self.path(bronze, gen), f"{self._gen_root(gen)}/marks/{bronze}"
+        commit = last_commit(self.spark, path)
+        if fs.exists(self.spark, noted) and (mark := json.loads(fs.read_text(self.spark, noted)))["commit"] == commit:
+            return mark
+        mark = {"commit": commit, "through": self.spark.read.parquet(path).agg(F.max("landing_file")).first()[0]}
+        fs.switch_text(self.spark, noted, json.dumps(mark))
+        return mark
+
+    def _note(self, gen: str, name: str, **held: dict) -> None:
+        fs.switch_text(self.spark, f"{self._gen_root(gen)}/marks/{name}", json.dumps(held))
+
+    def held(self, name: str) -> dict[str, str]:
+        """The last landing file of ``orders`` and of ``books`` that a dataset takes into account."""
+        gen = self.generation()
+        if name == "book_sales":  # evaluated at read
+            return self.held("validated_orders_silver") | self.held("current_books")
+        if name in REPLACED:
+            marks = TableSet(self.spark, f"{self._gen_root(gen)}/tables/{name}").note()
+        elif name == "orders_json_bronze_stream":
+            marks = {"orders": self._loaded(gen, name)}
+        elif name == "book_changes_bronze_stream":
+            marks = {"books": self._loaded(gen, name)}
+        else:
+            marks = json.loads(fs.read_text(self.spark, f"{self._gen_root(gen)}/marks/{name}"))
+        return {feed: mark["through"] for feed, mark in marks.items()}
+
     # --- refresh ---------------------------------------------------------------
 
     def refresh(self, mode: str = AVAILABLE_NOW, flows: tuple[str, ...] = ("orders", "books")) -> None:
         """Load only new files, then update every downstream table in order."""
+        for _ in self.refresh_steps(mode, flows):
+            pass
+
+    def refresh_steps(self, mode: str = AVAILABLE_NOW, flows: tuple[str, ...] = ("orders", "books")) -> Iterator[str]:
+        """The same, naming each dataset as soon as it is written.
+
+        A caller may leave off after any of them; the next refresh does the rest.
+        """
         gen = self.generation()
         if gen is None:
             self.full_refresh(mode, flows)
+            yield from DATASETS
             return
-        self._run(gen, mode, flows)
+        yield from self._steps(gen, mode, flows)
         self._register_all(gen)
 
     def full_refresh(self, mode: str = AVAILABLE_NOW, flows: tuple[str, ...] = ("orders", "books")) -> None:
@@ -185,48 +249,75 @@ class BookstoreFlows:
         ``flows`` limits the first load only: a new generation replaces the old
         one as a whole, so it has to hold the other flow's tables too.
         """
-        if self.generation() is not None:
+        old = self.generation()
+        if old is not None:
             flows = ("orders", "books")
         gen = f"gen-{uuid.uuid4().hex[:12]}"
-        self._run(gen, mode, flows)
-        fs.write_text(self.spark, self._pointer, gen)
+        fs.made(self._gen_root(gen))
+        try:
+            for _ in self._steps(gen, mode, flows):
+                pass
+        except BaseException:
+            fs.delete_made(self.spark, self._gen_root(gen))
+            raise
+        fs.switch_text(self.spark, self._pointer, gen)
         self._register_all(gen)
+        if old is not None:
+            fs.delete_made(self.spark, self._gen_root(old))
 
-    def _run(self, gen: str, mode: str, flows: tuple[str, ...] = ("orders", "books")) -> None:
+    def _steps(self, gen: str, mode: str, flows: tuple[str, ...]) -> Iterator[str]:
         unknown = set(flows) - {"orders", "books"}
         if unknown:
             raise ValueError(f"unknown flows {sorted(unknown)}")
         if "orders" in flows:
-            self._orders_flow(gen, mode)
+            yield from self._orders_flow(gen, mode)
         if "books" in flows:
-            self._books_flow(gen, mode)
-
-    def _orders_flow(self, gen: str, mode: str) -> None:
+            yield from self._books_flow(gen, mode)
+
+    def _replace(self, gen: str, name: str, rows: DataFrame, **held: dict) -> bool:
+        """Store a table anew unless it already holds what ``held`` names."""
+        stored = TableSet(self.spark, f"{self._gen_root(gen)}/tables/{name}")
+        if stored.note() is not None and held and stored.note() == held:
+            return False
+        stored.replace({name: rows}, held)
+        return True
+
+    def _raw_orders(self, gen: str) -> DataFrame:
+        return stream_files(
+            self.spark, self.landing.orders, "json", self._schema(gen, "orders_json"), needed=ORDER_FIELDS
+        ).select(*ORDER_COLUMNS)
+
+    def _raw_books(self, gen: str) -> DataFrame:
+        return stream_files(
+            self.spark, self.landing.books, "json", self._schema(gen, "books_json"), infer_types=False, needed=BOOK_CHANGE_FIELDS
+        ).select(*BOOK_CHANGE_COLUMNS)
+
+    def _lookup(self, gen: str) -> DataFrame:
+        """The customer lookup, parsed once: a stream reads it in every micro-batch."""
+        return TableSet(self.spark, f"{self._gen_root(gen)}/work/customer_lookup_parsed").read("lookup")
+
+    def _orders_flow(self, gen: str, mode: str) -> Iterator[str]:
         spark = self.spark
-        raw = stream_files(spark, self.landing.orders, "json", self._schema(gen, "orders_json"), needed=ORDER_FIELDS)
-        run_append(raw.select(*ORDER_COLUMNS), self.path("orders_json_bronze_stream", gen), self._checkpoint(gen, "orders_bronze"), mode)
-        profiles = read_files(spark, self.landing.customers, "json", PROFILE_FIELDS)
-        profiles.write.mode("overwrite").parquet(self.path("customer_lookup_refresh", gen))
-        # Parsed once per refresh; the stream-static join re-reads its static side each micro-batch.
-        parsed = f"{self._gen_root(gen)}/work/customer_lookup_parsed"
-        customer_lookup(spark.read.parquet(self.path("customer_lookup_refresh", gen))).write.mode("overwrite").parquet(parsed)
-        lookup = spark.read.parquet(parsed)
-        bronze_path = self.path("orders_json_bronze_stream", gen)
-        silver_path = self.path("validated_orders_silver", gen)
+        bronze_path, silver_path = self.path("orders_json_bronze_stream", gen), self.path("validated_orders_silver", gen)
+        run_append(self._raw_orders(gen), bronze_path, self._checkpoint(gen, "orders_bronze"), mode)
+        yield "orders_json_bronze_stream"
+        self._replace(gen, "customer_lookup_refresh", read_files(spark, self.landing.customers, "json", PROFILE_FIELDS))
+        yield "customer_lookup_refresh"
+        parsed = customer_lookup(spark.read.parquet(self.path("customer_lookup_refresh", gen)))
+        TableSet(spark, f"{self._gen_root(gen)}/work/customer_lookup_parsed").replace({"lookup": parsed})
+        lookup, orders = self._lookup(gen), self._loaded(gen, "orders_json_bronze_stream")
         silver, _ = validated_orders(table_stream(spark, bronze_path), lookup)
         run_append(silver, silver_path, self._checkpoint(gen, "orders_silver"), mode)
+        yield "validated_orders_silver"
+        self._note(gen, "validated_orders_silver", orders=orders)
         joined = enrich(table_stream(spark, bronze_path), lookup.select("customer_id"), "customer_id", "left")
         run_rule_totals(
             joined, [valid_order_number()], self._quality(gen), "validated_orders_silver", self._checkpoint(gen, "orders_quality"), mode
         )
-        # The marts are rebuilt only when silver has a commit that they do not hold yet.
-        built_from, commit = f"{self._gen_root(gen)}/work/marts_built_from", last_commit(spark, silver_path)
-        if fs.exists(spark, built_from) and fs.read_text(spark, built_from) == commit:
-            return
         silver_table = spark.read.parquet(silver_path)
         for name, country in (("china_daily_customer_books", "China"), ("france_daily_customer_books", "France")):
-            country_mart(silver_table, country).write.mode("overwrite").parquet(self.path(name, gen))
-        fs.write_text(spark, built_from, commit)
+            if self._replace(gen, name, country_mart(silver_table, country), orders=orders):
+                yield name
 
     def _books_target(self, gen: str) -> CdcTarget:
         return CdcTarget(
@@ -240,15 +331,41 @@ class BookstoreFlows:
             dataset="current_books",
         )
 
-    def _books_flow(self, gen: str, mode: str) -> None:
-        spark = self.spark
-        raw = stream_files(spark, self.landing.books, "json", self._schema(gen, "books_json"), infer_types=False, needed=BOOK_CHANGE_FIELDS)
-        run_append(raw.select(*BOOK_CHANGE_COLUMNS), self.path("book_changes_bronze_stream", gen), self._checkpoint(gen, "books_bronze"), mode)
-        target = self._books_target(gen)
-        target.run(table_stream(spark, self.path("book_changes_bronze_stream", gen)), self._checkpoint(gen, "books_cdc"), mode)
-        counts_path = self.path("author_book_counts", gen)
-        if target.batches or not fs.exists(spark, counts_path):
-            author_counts(target.read()).write.mode("overwrite").parquet(counts_path)
+    def _books_flow(self, gen: str, mode: str) -> Iterator[str]:
+        bronze_path, target = self.path("book_changes_bronze_stream", gen), self._books_target(gen)
+        run_append(self._raw_books(gen), bronze_path, self._checkpoint(gen, "books_bronze"), mode)
+        yield "book_changes_bronze_stream"
+        books = self._loaded(gen, "book_changes_bronze_stream")
+        target.run(table_stream(self.spark, bronze_path), self._checkpoint(gen, "books_cdc"), mode)
+        yield "current_books"
+        self._note(gen, "current_books", books=books)
+        if self._replace(gen, "author_book_counts", author_counts(target.read()), books=books):
+            yield "author_book_counts"
+
+    @contextmanager
+    def running(self, interval: str = "500 milliseconds") -> Iterator[StreamGroup]:
+        """Both flows load side by side while the ``with`` block runs.
+
+        It begins with a refresh.  The bronze tables, the orders silver and the
+        current books then take in files as they land.  At the end all of them
+        catch up and stop, and the tables made from them are brought up to date.
+        If one stream fails, all stop and the error is raised; the next start goes
+        on from the checkpoints.
+        """
+        self.refresh()
+        spark, gen = self.spark, self.generation()
+        orders, books = self.path("orders_json_bronze_stream", gen), self.path("book_changes_bronze_stream", gen)
+        append = lambda rows, path, name: start_append(rows, path, self._checkpoint(gen, name), PROCESSING_TIME, interval)
+        with StreamGroup() as group:
+            group.add(append(self._raw_orders(gen), orders, "orders_bronze"))
+            group.add(append(self._raw_books(gen), books, "books_bronze"))
+            silver, _ = validated_orders(table_stream(spark, orders), self._lookup(gen))
+            group.add(append(silver, self.path("validated_orders_silver", gen), "orders_silver"))
+            apply, checkpoint = self._books_target(gen).apply_batch, self._checkpoint(gen, "books_cdc")
+            group.add(start_foreach_batch(table_stream(spark, books), apply, checkpoint, PROCESSING_TIME, interval=interval))
+            yield group
+            group.catch_up()
+        self.refresh()
 
     # --- reading ---------------------------------------------------------------
 
@@ -261,6 +378,12 @@ class BookstoreFlows:
             return sales(self.table("validated_orders_silver"), self.table("current_books"))
         return self.spark.read.parquet(self.path(name, gen))
 
+    def table_inputs(self) -> DataFrame:
+        """``table_counts`` with the last landing file of each feed that a dataset takes into account."""
+        held = [(name, h.get("orders"), h.get("books")) for name in DATASETS for h in [self.held(name)]]
+        named = self.spark.createDataFrame(held, "table_name string, orders_through string, books_through string")
+        return self.table_counts().join(named, "table_name").select("table_name", "rows", "orders_through", "books_through")
+
     def table_counts(self) -> DataFrame:
         """One row per dataset with its row count, in one distributed job."""
         parts = [self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in DATASETS]
@@ -288,6 +411,20 @@ REFRESH_COUNTS_SQL = f"""
         JOIN ({CURRENT_BOOKS}) b ON e.book.book_id = b.book_id)
 """
 
+# The same with the last landing file of each feed that a dataset depends on.
+REFRESH_INPUTS_SQL = f"""
+    SELECT table_name, rows,
+           CASE WHEN table_name IN ('orders_json_bronze_stream', 'validated_orders_silver', 'china_daily_customer_books',
+                                    'france_daily_customer_books', 'book_sales')
+                THEN (SELECT max(landing_file) FROM book_orders) END AS orders_through,
+           CASE WHEN table_name IN ('book_changes_bronze_stream', 'current_books', 'author_book_counts', 'book_sales')
+                THEN (SELECT max(landing_file) FROM book_changes) END AS books_through
+    FROM ({REFRESH_COUNTS_SQL})
+"""
+
+# Row counts of the tables that keep loading side by side, and of those made from them.
+RUNNING_COUNTS_SQL = f"SELECT * FROM ({REFRESH_COUNTS_SQL}) WHERE table_name <> 'customer_lookup_refresh'"
+
 ENRICHED_ORDERS_SILVER_SQL = f"""
     SELECT o.order_id, o.quantity, o.customer_id, c.f_name, c.l_name,
            make_timestamp(o.order_timestamp * 1000000) AS order_timestamp, o.books

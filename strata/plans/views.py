@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.plans.books import author_counts, current_books_of
 from strata.plans.orders import country_mart, country_mart_sql, customer_lookup, validated_orders
 from strata.plans.reference_sql import CURRENT_BOOKS
-from strata.sources.catalog import set_comment, table_comment
+from strata.sources import TableSet, register_view, table_comment
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,14 @@ class MaterializedView:
 
 
 def refresh_view(spark: SparkSession, database: str, view: MaterializedView) -> None:
-    """Store the view's current result as a table of ``database``, in place of the earlier one.
+    """Store the view's current result in ``database``, in place of the earlier one.
 
-    The query may not read the view itself.
+    The earlier result stays readable until the new one is complete, and for good
+    if the refresh fails.
     """
-    table = f"`{database}`.`{view.name}`"
-    view.query().write.format("parquet").mode("overwrite").saveAsTable(table)
-    set_comment(spark, table, view.comment)
+    stored = TableSet(spark, f"{spark.catalog.getDatabase(database).locationUri}/{view.name}")
+    stored.replace({view.name: view.query()})
+    register_view(spark, f"`{database}`.`{view.name}`", stored.path(view.name), view.comment)
 
 
 def stored_views(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
@@ -45,6 +46,16 @@ def stored_views(spark: SparkSession, database: str, names: list[str]) -> DataFr
     return reduce(DataFrame.union, counts)
 
 
+def gold_tables(orders: DataFrame, changes: DataFrame, profiles: DataFrame) -> dict[str, DataFrame]:
+    """The tables that readers compare with each other, to be published as one ``TableSet``."""
+    silver = validated_orders(orders, customer_lookup(profiles))[0]
+    return {
+        "china_daily_customer_books": country_mart(silver, "China"),
+        "france_daily_customer_books": country_mart(silver, "France"),
+        "author_book_counts": author_counts(current_books_of(changes)),
+    }
+
+
 def bookstore_views(spark: SparkSession, orders: str, changes: str, profiles: str) -> list[MaterializedView]:
     """The customer lookup, two country marts and the author counts over three Parquet folders."""
 

@@ -1,7 +1,6 @@
 """Landing-folder readers (batch, incremental, by path) and table registration."""
 
-from strata.sources.catalog import ensure_database, register_table, table_comment
-
+from strata.sources.catalog import ensure_database, register_table, register_view, table_comment
 from strata.sources.files import (
     all_text,
     file_inventory,
@@ -13,10 +12,12 @@ from strata.sources.files import (
     stored_schema,
     stream_files,
 )
+from strata.sources.table_set import TableSet
 
 __all__ = [
     "ensure_database",
     "register_table",
+    "register_view",
     "table_comment",
     "all_text",
     "file_inventory",
@@ -27,4 +28,5 @@ __all__ = [
     "schema_table",
     "stored_schema",
     "stream_files",
+    "TableSet",
 ]

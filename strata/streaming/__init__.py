@@ -1,6 +1,7 @@
 """Structured Streaming writers, trigger modes and the CDC flow."""
 
 from strata.streaming.cdc_flow import CdcTarget
+from strata.streaming.group import StreamGroup
 from strata.streaming.sinks import (
     AVAILABLE_NOW,
     PROCESSING_TIME,
@@ -10,16 +11,19 @@ from strata.streaming.sinks import (
     run_foreach_batch,
     run_rule_totals,
     start_append,
+    start_foreach_batch,
 )
 
 __all__ = [
     "AVAILABLE_NOW",
     "PROCESSING_TIME",
     "CdcTarget",
+    "StreamGroup",
     "finish",
     "run_append",
     "run_complete",
     "run_foreach_batch",
     "run_rule_totals",
     "start_append",
+    "start_foreach_batch",
 ]

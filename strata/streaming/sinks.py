@@ -64,7 +64,7 @@ def run_append(df: DataFrame, table_path: str, checkpoint: str, mode: str = AVAI
     return finish(start_append(df, table_path, checkpoint, mode, **kw), mode)
 
 
-def run_foreach_batch(
+def start_foreach_batch(
     df: DataFrame,
     fn: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -73,7 +73,14 @@ def run_foreach_batch(
     interval: str = "500 milliseconds",
 ) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
-    return finish(_trigger(writer, mode, interval).start(), mode)
+    return _trigger(writer, mode, interval).start()
+
+
+def run_foreach_batch(
+    df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, mode: str = AVAILABLE_NOW, **kw
+) -> StreamingQuery:
+    """Pass each micro-batch of a stream to ``fn`` until the input is drained."""
+    return finish(start_foreach_batch(df, fn, checkpoint, mode, **kw), mode)
 
 
 def run_complete(df: DataFrame, table_path: str, checkpoint: str, mode: str = AVAILABLE_NOW, **kw) -> StreamingQuery:

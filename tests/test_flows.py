@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from strata.plans.flows import BookstoreFlows, Landing
-from strata.sources import table_comment
+from strata.sources import TableSet, table_comment
 
 
 def write_json(folder, name, rows):
@@ -85,3 +89,81 @@ def test_incremental_equals_full_refresh(spark, scratch):
     # 11 orders, 2 without an order number; C1 has two profile rows (3 of its orders have an id).
     assert report[("valid_order_number", "validated_orders_silver")] == (12, 2 + 1)
     assert report[("valid_book_number", "current_books")] == (4, 0)
+
+
+def test_next_refresh_makes_good_one_that_was_cut_off(spark, scratch):
+    landing, files, changes = stage(scratch)
+    whole = BookstoreFlows(spark, os.path.join(scratch, "whole"), landing, cdc_buckets=2)
+    cut = {name: BookstoreFlows(spark, os.path.join(scratch, name), landing, cdc_buckets=2) for name in ("orders_json_bronze_stream", "china_daily_customer_books", "current_books")}
+    for arrival, ((of, orows), (bf, brows)) in enumerate(zip(files, changes)):
+        write_json(landing.orders, of, orows)
+        write_json(landing.books, bf, brows)
+        for name, flows in cut.items():
+            for done in flows.refresh_steps():
+                if arrival and done == name:
+                    break
+    whole.refresh()
+    expected = sorted(map(tuple, whole.table_inputs().collect()))
+    assert ("author_book_counts", 1, None, "b2") in expected and ("book_sales", 10, "o2", "b2") in expected
+    for flows in cut.values():
+        flows.refresh()
+        assert sorted(map(tuple, flows.table_inputs().collect())) == expected
+        counts_path = flows.path("author_book_counts")
+        flows.refresh()  # nothing is behind
+        assert flows.path("author_book_counts") == counts_path
+
+
+def test_full_refresh_frees_what_this_run_made(spark, scratch):
+    landing, files, changes = stage(scratch)
+    write_json(landing.orders, *files[0])
+    write_json(landing.books, *changes[0])
+    flows = BookstoreFlows(spark, os.path.join(scratch, "store"), landing, cdc_buckets=2)
+    flows.refresh()
+    flows.full_refresh()
+    assert [d for d in os.listdir(os.path.join(scratch, "store")) if d.startswith("gen-")] == [flows.generation()]
+
+
+def test_both_flows_run_and_stop_together(spark, scratch):
+    landing, files, changes = stage(scratch)
+    write_json(landing.orders, *files[0])
+    write_json(landing.books, *changes[0])
+    flows = BookstoreFlows(spark, os.path.join(scratch, "store"), landing, cdc_buckets=2)
+    with flows.running() as group:
+        write_json(landing.books, *changes[1])
+        group.catch_up()
+        assert flows.table("current_books").count() == 1  # while the streams run
+        write_json(landing.orders, *files[1])
+    assert not any(q.isActive for q in group.queries)
+    whole = BookstoreFlows(spark, os.path.join(scratch, "whole"), landing, cdc_buckets=2)
+    whole.refresh()
+    assert counts(flows) == counts(whole)
+
+
+def test_one_failing_stream_stops_the_others(spark, scratch):
+    from strata.streaming import PROCESSING_TIME, StreamGroup, start_foreach_batch
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made up for the test")
+
+    rates = [spark.readStream.format("rate").load() for _ in range(2)]
+    with pytest.raises(StreamingQueryException, match="made up"):
+        with StreamGroup() as group:
+            group.add(start_foreach_batch(rates[0], lambda batch, batch_id: None, f"{scratch}/a", PROCESSING_TIME))
+            group.add(start_foreach_batch(rates[1], fail, f"{scratch}/b", PROCESSING_TIME))
+            group.queries[0].awaitTermination(60)
+            assert not group.queries[0].isActive
+
+
+def test_failed_replacement_leaves_the_earlier_tables(spark, scratch):
+    stored = TableSet(spark, f"{scratch}/set")
+    one, two = spark.range(1), spark.range(2)
+    stored.replace({"a": one, "b": one})
+    opened = stored.read("a")
+    broken = spark.range(5).select(F.raise_error(F.lit("made up for the test")).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        stored.replace({"a": two, "b": broken})
+    assert (stored.read("a").count(), stored.read("b").count()) == (1, 1)
+    stored.replace({"a": two, "b": two}, {"through": 2})
+    assert (stored.read("a").count(), stored.read("b").count(), stored.note(), opened.count()) == (2, 2, {"through": 2}, 1)
+    stored.replace({"a": one, "b": one})
+    assert len([d for d in os.listdir(f"{scratch}/set") if os.path.isdir(f"{scratch}/set/{d}")]) == 2  # this one and the one before

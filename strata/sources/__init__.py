@@ -4,6 +4,7 @@ from strata.sources.catalog import ensure_database, register_table, register_vie
 from strata.sources.files import (
     all_text,
     file_inventory,
+    file_listing,
     infer_schema,
     misfits,
     read_csv,
@@ -21,6 +22,7 @@ __all__ = [
     "table_comment",
     "all_text",
     "file_inventory",
+    "file_listing",
     "infer_schema",
     "misfits",
     "read_csv",

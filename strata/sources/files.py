@@ -125,6 +125,12 @@ def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Files in a landing folder: file_name, bytes and modified, from their metadata alone; empty files are left out."""
+    files = spark.read.format("binaryFile").load(path)  # the content is read only if asked for
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+
+
 def file_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Files in a landing folder with the rows each holds.
 

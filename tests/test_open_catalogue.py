@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from strata.plans.open_catalogue import OpenCatalogue
+from strata.plans.open_catalogue import OpenCatalogue, OpenUsers
 
 
 def land(folder: str, name: str, *changes: dict) -> None:
@@ -40,3 +40,12 @@ def test_names_that_differ_in_case_only(spark, scratch):
     catalogue.read().write.parquet(f"{scratch}/stored")
     stored = spark.read.parquet(f"{scratch}/stored").first()
     assert (stored["title"], stored["Title_2"], stored["Shelf"], stored["shelf_2"]) == ("one", "two", "S", "t")
+
+
+def test_users_take_up_a_new_field(spark, scratch):
+    users = OpenUsers(spark, f"{scratch}/landing", f"{scratch}/root", buckets=2)
+    land(f"{scratch}/landing", "1.json", {"userId": 1, "operation": "DELETE", "sequenceNum": 3}, {"userId": 2, "name": "Bo", "sequenceNum": 9})
+    users.refresh()
+    land(f"{scratch}/landing", "2.json", {"userId": 2, "name": "Bob", "phone": "5", "sequenceNum": 10}, {"userId": 1, "name": "Al", "sequenceNum": 2})
+    users.refresh()
+    assert [r.asDict() for r in users.read().collect()] == [{"userId": 2, "name": "Bob", "city": None, "phone": "5"}]

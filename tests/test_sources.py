@@ -10,7 +10,7 @@ import pytest
 
 from strata.plans import ingest
 from strata.plans.views import MaterializedView, refresh_view, stored_views
-from strata.sources import ensure_database, read_csv, stored_schema, stream_files
+from strata.sources import ensure_database, file_listing, read_csv, stored_schema, stream_files
 from strata.streaming import AVAILABLE_NOW, PROCESSING_TIME, run_append
 
 
@@ -124,3 +124,15 @@ def test_refreshed_view_is_replaced_with_its_comment(spark, scratch):
         refresh_view(spark, database, MaterializedView(f"other_{rows}", "", lambda: spark.range(1)))
     assert [tuple(r) for r in stored_views(spark, database, ["numbers"]).collect()] == [("numbers", comment, 2)]
     assert spark.table(f"{database}.other_5").count() == 1
+
+
+def test_listing_reads_no_rows(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    for name, text in (("a b.json", "{"), ("c.json", "")):  # made up: no valid rows
+        with open(f"{scratch}/landing/{name}", "w") as f:
+            f.write(text)
+    listing = file_listing(spark, f"{scratch}/landing")
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString()
+    found = listing.collect()
+    assert {(r["file_name"], r["bytes"]) for r in found} == {("a b.json", 1)}
+    assert all(r["modified"] for r in found)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.fs import exists, new_run_folder
+from strata.fs import exists, materialize, new_run_folder
 from strata.llm.spans import listed
 from strata.plans.inputs import table
 
@@ -111,10 +111,13 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
     """
     spark = versions.sparkSession
     texts = versions.select("path", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
-    if exists(spark, ledger):
-        known = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
-    else:
-        known = spark.createDataFrame([], _LEDGER_SCHEMA)
+    contents, _ = materialize(texts.select("path", "blob"), "version-contents")
+    own = contents.select("blob").distinct()  # of a long ledger, only these contents are looked at
+
+    def entries() -> DataFrame:
+        return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).join(own, "blob", "left_semi")
+
+    known = entries() if exists(spark, ledger) else spark.createDataFrame([], _LEDGER_SCHEMA)
     seen = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     wanted = F.array(*(F.lit(r.key) for r in rules))
     none = F.array().cast(_FINDINGS)
@@ -129,8 +132,7 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
     )
     keys, kinds = [r.key for r in rules], F.array(*(F.lit(r.kind) for r in rules))
     found = (
-        spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
-        .select("blob", F.explode("findings").alias("f"))
+        entries().select("blob", F.explode("findings").alias("f"))
         .where(F.col("f.rule").isin(keys))
         .withColumn("place", F.array_position(wanted, F.col("f.rule")).cast("int"))
         .groupBy("blob")
@@ -139,18 +141,20 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
     )
     empty = F.array().cast("array<struct<kind:string,start:long,end:long>>")
     return (
-        texts.drop("text").join(found, "blob", "left")
+        contents.join(found, "blob", "left")
         .select("path", "blob", F.coalesce("findings", empty).alias("findings"))
     )
 
 
-def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a marker in place of every secret in ``text``.
+def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, where: Column | None = None) -> DataFrame:
+    """``docs`` with a marker in place of every secret in ``text``, in all rows or those that ``where`` picks.
 
-    Private keys go first: a marker inside one, where another rule matches too, could end its match.
+    Null and empty texts stay as they are, and so does every repeated row.  Private keys go first: a
+    marker inside one, where another rule matches too, could end its match.
     """
+    where = F.lit(True) if where is None else where
     for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
-        docs = docs.withColumn("text", F.when(F.col("text").rlike(rule.hint), _marked(rule)).otherwise(F.col("text")))
+        docs = docs.withColumn("text", F.when(where & F.col("text").rlike(rule.hint), _marked(rule)).otherwise(F.col("text")))
     return docs
 
 

@@ -25,23 +25,32 @@ def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
+    """Keeps the document with the smallest id of every group of near copies.
+
+    A row that repeats another's id and text goes too.  Null and empty texts are
+    near copies of each other.
+    """
     copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Puts a marker in place of every secret; no document goes."""
+    """Puts a marker in place of every secret; no row goes, and null and empty texts stay as they are."""
     versions = docs.select(F.col("doc_id").alias("path"), "text")
     found = secrets_ledger.scan(versions, new_run_folder(spark, "secrets-ledger")).where(F.size("findings") > 0)
-    marked = docs.join(found.select(F.col("path").alias("doc_id")).distinct().withColumn("_found", F.lit(True)), "doc_id", "left")
-    clean = secrets_ledger.redact(marked.where("_found"))
-    clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns).union(marked.where("_found is null").select(docs.columns))
+    found = found.select(F.col("path").alias("doc_id"), F.lit(True).alias("_found")).distinct()
+    clean = secrets_ledger.redact(docs.join(found, "doc_id", "left"), where=F.col("_found"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", F.when(F.col("_found"), length).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The place of every piece of every row in the training sequences; a null or empty text is one piece."""
     return packing.packed_pieces(docs)
 
 

@@ -1,9 +1,9 @@
 """Chat records of any known layout as canonical turns, and as training text.
 
-A layout is recognised by a fingerprint: a hash of all nested field paths of the
-records.  It selects a declarative mapping that says which expression gives the
-conversation, the turns, and their roles and texts.  New layouts need one more
-entry in ``LAYOUTS``.
+A record's layout is recognised by a fingerprint: a hash of the nested paths of the
+fields that it holds.  It selects a declarative mapping, the expression that gives
+the turns with their roles and texts.  So one table may mix layouts.  New layouts
+need one more entry in ``LAYOUTS``.
 
 The training text marks each turn.  Control strings inside texts are escaped
 reversibly, so that no text can end its turn or start another one.  Everything
@@ -13,6 +13,9 @@ runs as Spark SQL expressions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,21 +58,51 @@ LAYOUTS = (
     (["conv_id", "instruction", "output"], _said(("user", "instruction"), ("assistant", "output"))),
     (["conv_id", "instruction", "input", "output"], _said(("user", _ASKED), ("assistant", "output"))),
 )
-_MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS}
+
+
+def _top(path: str) -> str:
+    """The top-level field of a path."""
+    return path.split(".")[0].removesuffix("[]")
+
+
+def _best_layout(held: Sequence[str], usable: list[int]) -> int:
+    """The layout with the most of the fields that a record holds, then the fewest others, then the first."""
+    fields = {i: {_top(p) for p in LAYOUTS[i][0]} for i in usable}
+    return max(usable, key=lambda i: (len(fields[i] & set(held)), -len(fields[i] - set(held)), -i))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, ``role`` and ``text`` of every turn, from records of any known layout.
+    """``conv_id``, ``turn``, ``role`` and ``text`` of every turn, from records of any known layouts.
 
-    Fields are matched by their paths.  Top-level fields that no layout has are
-    ignored if the rest is one; otherwise, an unknown layout raises ValueError.
+    Fields are matched by their paths; those that no layout needs are ignored, and
+    a table without all fields of any layout raises ValueError.  In a table that
+    has the fields of several, each record is read by the layout whose fields it
+    holds.  A null list of messages gives no turns; other null texts give turns
+    with a null text.  Repeated records give their turns again.
     """
-    known = {p.split(".")[0].removesuffix("[]") for paths, _ in LAYOUTS for p in paths}
-    records = records.select(*(F.col(f"`{c}`") for c in records.columns if c in known))
-    paths = field_paths(records.schema)
-    if fingerprint(paths) not in _MAPPINGS:
-        raise ValueError(f"no mapping for records with the fields {', '.join(paths)}")
-    turns = _MAPPINGS[fingerprint(paths)]
+    paths = set(field_paths(records.schema))
+    usable = [i for i, (needed, _) in enumerate(LAYOUTS) if paths >= set(needed)]
+    if not usable:
+        raise ValueError(f"no mapping for records with the fields {', '.join(sorted(paths))}")
+    tops = sorted({_top(p) for i in usable for p in LAYOUTS[i][0]})
+    records = records.select(*(F.col(f"`{c}`") for c in tops))
+    widest = _best_layout(tops, usable)
+    if {_top(p) for p in LAYOUTS[widest][0]} == set(tops):  # the others are parts of it
+        return _turns(records, widest)
+
+    # Every set of fields that a record may hold has a fingerprint, and that a layout: a few rows.
+    optional = [c for c in tops if c != "conv_id"]
+    own_paths = {c: [p for p in field_paths(records.schema) if _top(p) == c] for c in tops}
+    sets = [held for n in range(len(optional) + 1) for held in combinations(optional, n)]
+    known = [(fingerprint([p for c in held for p in own_paths[c]]), _best_layout(held, usable)) for held in sets]
+    table = records.sparkSession.createDataFrame(known, "fingerprint string, layout int")
+    held_paths = F.concat_ws("\n", *(F.when(F.col(f"`{c}`").isNotNull(), "\n".join(own_paths[c])) for c in optional))
+    matched = records.withColumn("fingerprint", F.sha2(held_paths, 256)).join(F.broadcast(table), "fingerprint")
+    return reduce(DataFrame.union, (_turns(matched.where(F.col("layout") == i), i) for i in usable))
+
+
+def _turns(records: DataFrame, layout: int) -> DataFrame:
+    turns = LAYOUTS[layout][1]
     if turns is None:
         return records.select("conv_id", "turn", "role", "text")
     return records.select("conv_id", F.posexplode(F.expr(turns)).alias("turn", "said")).select(

@@ -43,6 +43,33 @@ def test_layouts_give_the_same_turns(spark, sql):
     assert [tuple(t) for t in turns] == [(1, 0, "user", "hi"), (1, 1, "assistant", "yo")]
 
 
+def test_one_table_may_mix_layouts(spark):
+    # Made-up records of four layouts, one of them with a null answer and one without messages.
+    schema = (
+        "conv_id long, prompt string, response string, instruction string, input string, output string, turn long, role string, text string, "
+        "messages array<struct<role: string, content: string, name: string>>, note string"
+    )
+    rows = [
+        {"conv_id": 1, "prompt": "a", "response": "b", "note": "x"},
+        {"conv_id": 2, "instruction": "c", "input": "d", "output": "e"},
+        {"conv_id": 3, "instruction": "f", "output": "g"},
+        {"conv_id": 4, "messages": [{"role": "user", "content": "h"}, {"role": "assistant", "content": "i"}]},
+        {"conv_id": 5, "turn": 7, "role": "user", "text": "j"},
+        {"conv_id": 6, "prompt": "k"},
+        {"conv_id": 4, "messages": []},
+    ]
+    found = chat.canonical_turns(spark.createDataFrame(rows, schema).repartition(3)).orderBy("conv_id", "turn").collect()
+    assert [(r["conv_id"], r["turn"], r["role"][0], r["text"]) for r in found] == [
+        (1, 0, "u", "a"), (1, 1, "a", "b"), (2, 0, "u", "c\nd"), (2, 1, "a", "e"), (3, 0, "u", "f"), (3, 1, "a", "g"),
+        (4, 0, "u", "h"), (4, 1, "a", "i"), (5, 7, "u", "j"), (6, 0, "u", "k"), (6, 1, "a", None),
+    ]
+
+
+def test_an_extra_field_of_another_layout_does_no_harm(spark):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, 'hi' AS text, 'x' AS output")
+    assert [tuple(r) for r in chat.canonical_turns(turns).collect()] == [(1, 0, "user", "hi")]
+
+
 def test_unknown_layout_is_refused(spark):
     with pytest.raises(ValueError, match="no mapping"):
         chat.canonical_turns(spark.sql("SELECT 1 AS conv_id, 'x' AS question"))

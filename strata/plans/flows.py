@@ -40,6 +40,7 @@ from strata.plans.medallion_stream import last_commit, table_stream
 from strata.operators.quality import rule_totals
 from strata.plans.orders import (
     ORDER_COLUMNS,
+    VALIDATED_COLUMNS,
     country_mart,
     country_mart_sql,
     customer_lookup,
@@ -47,15 +48,15 @@ from strata.plans.orders import (
     validated_orders,
 )
 from strata.plans.reference_sql import CUSTOMER_LOOKUP, CURRENT_BOOKS, VALIDATED_SILVER
-from strata.operators import enrich
 from strata.sources import TableSet, ensure_database, read_files, register_table, register_view, stream_files
 from strata.streaming import (
     AVAILABLE_NOW,
     PROCESSING_TIME,
     CdcTarget,
     StreamGroup,
+    checked_append,
     run_append,
-    run_rule_totals,
+    run_foreach_batch,
     start_append,
     start_foreach_batch,
 )
@@ -135,6 +136,8 @@ class BookstoreFlows:
         ensure_database(self.spark, self.database, f"{self.root}/catalog")
         if name in REPLACED:
             register_view(self.spark, qualified, path, COMMENTS[name])
+        elif name == "validated_orders_silver":
+            register_view(self.spark, qualified, path, COMMENTS[name], ", ".join(VALIDATED_COLUMNS))
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             register_table(self.spark, qualified, path, COMMENTS.get(name))
@@ -296,6 +299,12 @@ class BookstoreFlows:
         """The customer lookup, parsed once: a stream reads it in every micro-batch."""
         return TableSet(self.spark, f"{self._gen_root(gen)}/work/customer_lookup_parsed").read("lookup")
 
+    def _store_silver(self, gen: str):
+        """Validates, stores and counts a micro-batch of bronze orders in one pass."""
+        check = lambda orders, seen: validated_orders(orders, self._lookup(gen), seen)[0]
+        path, name = self.path("validated_orders_silver", gen), "validated_orders_silver"
+        return checked_append(check, [valid_order_number()], path, self._quality(gen), name)
+
     def _orders_flow(self, gen: str, mode: str) -> Iterator[str]:
         spark = self.spark
         bronze_path, silver_path = self.path("orders_json_bronze_stream", gen), self.path("validated_orders_silver", gen)
@@ -305,15 +314,10 @@ class BookstoreFlows:
         yield "customer_lookup_refresh"
         parsed = customer_lookup(spark.read.parquet(self.path("customer_lookup_refresh", gen)))
         TableSet(spark, f"{self._gen_root(gen)}/work/customer_lookup_parsed").replace({"lookup": parsed})
-        lookup, orders = self._lookup(gen), self._loaded(gen, "orders_json_bronze_stream")
-        silver, _ = validated_orders(table_stream(spark, bronze_path), lookup)
-        run_append(silver, silver_path, self._checkpoint(gen, "orders_silver"), mode)
+        orders = self._loaded(gen, "orders_json_bronze_stream")
+        run_foreach_batch(table_stream(spark, bronze_path), self._store_silver(gen), self._checkpoint(gen, "orders_silver"), mode)
         yield "validated_orders_silver"
         self._note(gen, "validated_orders_silver", orders=orders)
-        joined = enrich(table_stream(spark, bronze_path), lookup.select("customer_id"), "customer_id", "left")
-        run_rule_totals(
-            joined, [valid_order_number()], self._quality(gen), "validated_orders_silver", self._checkpoint(gen, "orders_quality"), mode
-        )
         silver_table = spark.read.parquet(silver_path)
         for name, country in (("china_daily_customer_books", "China"), ("france_daily_customer_books", "France")):
             if self._replace(gen, name, country_mart(silver_table, country), orders=orders):
@@ -359,10 +363,12 @@ class BookstoreFlows:
         with StreamGroup() as group:
             group.add(append(self._raw_orders(gen), orders, "orders_bronze"))
             group.add(append(self._raw_books(gen), books, "books_bronze"))
-            silver, _ = validated_orders(table_stream(spark, orders), self._lookup(gen))
-            group.add(append(silver, self.path("validated_orders_silver", gen), "orders_silver"))
-            apply, checkpoint = self._books_target(gen).apply_batch, self._checkpoint(gen, "books_cdc")
-            group.add(start_foreach_batch(table_stream(spark, books), apply, checkpoint, PROCESSING_TIME, interval=interval))
+            for bronze, store, name in (
+                (orders, self._store_silver(gen), "orders_silver"),
+                (books, self._books_target(gen).apply_batch, "books_cdc"),
+            ):
+                rows, checkpoint = table_stream(spark, bronze), self._checkpoint(gen, name)
+                group.add(start_foreach_batch(rows, store, checkpoint, PROCESSING_TIME, interval=interval))
             yield group
             group.catch_up()
         self.refresh()
@@ -376,6 +382,8 @@ class BookstoreFlows:
             return self._books_target(gen).read()
         if name == "book_sales":
             return sales(self.table("validated_orders_silver"), self.table("current_books"))
+        if name == "validated_orders_silver":
+            return self.spark.read.parquet(self.path(name, gen)).select(*VALIDATED_COLUMNS)
         return self.spark.read.parquet(self.path(name, gen))
 
     def table_inputs(self) -> DataFrame:

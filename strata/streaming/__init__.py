@@ -5,6 +5,7 @@ from strata.streaming.group import StreamGroup
 from strata.streaming.sinks import (
     AVAILABLE_NOW,
     PROCESSING_TIME,
+    checked_append,
     finish,
     run_append,
     run_complete,
@@ -19,6 +20,7 @@ __all__ = [
     "PROCESSING_TIME",
     "CdcTarget",
     "StreamGroup",
+    "checked_append",
     "finish",
     "run_append",
     "run_complete",

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.quality import Rule, rule_metrics, write_rule_counts
@@ -92,6 +92,24 @@ def run_complete(df: DataFrame, table_path: str, checkpoint: str, mode: str = AV
     return run_foreach_batch(df, replace, checkpoint, mode, output_mode="complete", **kw)
 
 
+def checked_append(
+    check: Callable[[DataFrame, Observation], DataFrame], rules: list[Rule], table_path: str, quality_path: str, dataset: str
+) -> Callable[[DataFrame, int], None]:
+    """A function for ``start_foreach_batch`` that stores what ``check`` keeps of a batch, and counts in the same pass.
+
+    ``check`` takes the rows of a micro-batch and an observation for
+    ``expect_or_drop``.  Each batch has a folder ``batch=<number>`` of the table and
+    rows of its own in the quality table, so a replayed batch replaces both.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        check(batch, seen).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        write_rule_counts(batch.sparkSession, quality_path, dataset, batch_id, seen.get, rules)
+
+    return store
+
+
 def run_rule_totals(
     df: DataFrame, rules: list[Rule], path: str, dataset: str, checkpoint: str, mode: str = AVAILABLE_NOW
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import Rule, expect_or_drop, rule_counts
 from strata.operators.quality import rule_totals
-from strata.streaming import run_rule_totals
+from strata.streaming import checked_append, run_rule_totals
 
 
 def test_counts_and_drops(spark):
@@ -32,3 +32,14 @@ def test_stream_totals_hold_every_batch(spark, scratch):
     finally:
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
     assert [tuple(r) for r in rule_totals(spark, table).collect()] == [("small", "numbers", 5, 11)]
+
+
+def test_batch_is_stored_and_counted_once(spark, scratch):
+    """Also when it is replayed, holds no row, or loses all its rows."""
+    rules = [Rule("small", F.col("id") < 5)]
+    store = checked_append(lambda rows, seen: expect_or_drop(rows, rules, seen)[0], rules, f"{scratch}/rows", f"{scratch}/quality", "numbers")
+    batches = [spark.range(3, 9), spark.range(0), spark.range(7, 9)]
+    for number in (0, 1, 1, 2, 0):
+        store(batches[number], number)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/rows").collect()) == [3, 4]
+    assert [tuple(r) for r in rule_totals(spark, f"{scratch}/quality").collect()] == [("small", "numbers", 2, 6)]

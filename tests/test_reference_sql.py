@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import arrivals, books, customers, demand, order_checks, orders, quality_report, side_inputs, users
+from strata.plans import arrivals, books, customers, demand, order_checks, orders, quality_report, side_inputs, star_schema, users
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -31,6 +31,7 @@ CASES = {
     "weekly_bestsellers": (demand.weekly_bestsellers, demand.WEEKLY_BESTSELLERS_SQL),
     "book_stock_alerts": (demand.book_stock_alerts, demand.BOOK_STOCK_ALERTS_SQL),
     "books_ordered_together": (demand.books_ordered_together, demand.BOOKS_ORDERED_TOGETHER_SQL),
+    "sales_star_schema": (star_schema.sales_star_schema, star_schema.SALES_STAR_SCHEMA_SQL),
     "user_current_state": (users.user_current_state, users.USER_CURRENT_STATE_SQL),
     "user_history": (users.user_history, users.USER_HISTORY_SQL),
     "customer_lookup_latest": (customers.customer_lookup_latest, customers.CUSTOMER_LOOKUP_LATEST_SQL),

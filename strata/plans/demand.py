@@ -6,6 +6,8 @@ count order rows that agree in everything but their landing file once.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from strata.plans.reference_sql import CURRENT_BOOKS
 
 DAY = 86_400
 LIST_LENGTH = 10
+#: Demand is forecast for a period of so many days, from so many periods before it.
+PERIOD_DAYS, PERIODS = 28, 3
+DEFAULT_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
 def ordered_copies(orders: DataFrame) -> DataFrame:
@@ -75,6 +80,28 @@ def book_stock_alerts(spark: SparkSession, source_dir: str, multiple: float = 3,
     )
 
 
+def forecast_demand(orders: DataFrame, at: datetime) -> DataFrame:
+    """Copies of each book expected to be ordered in the ``PERIOD_DAYS`` days from ``at`` on.
+
+    The forecast is the book's mean demand of the last ``PERIODS`` such periods, or
+    of those since its first order if they are fewer.  One period alone is noisy,
+    and a longer past holds demand that is gone.  Orders from ``at`` on are not read.
+    """
+    until = int(at.timestamp())
+    copies = ordered_copies(orders.where(F.col("order_timestamp") < until))
+    # The period before ``at`` is 1, the one before that 2, and so on.
+    age = F.ceil((F.lit(until) - F.col("order_timestamp")) / (PERIOD_DAYS * DAY))
+    recent = F.coalesce(F.sum(F.when(age <= PERIODS, F.col("copies"))), F.lit(0))
+    return copies.groupBy("book_id").agg(
+        F.sum("copies").alias("ordered"), F.greatest(recent / F.least(F.max(age), F.lit(PERIODS)), F.lit(0.0)).alias("forecast")
+    )
+
+
+def book_demand_forecast(spark: SparkSession, source_dir: str, at: datetime = DEFAULT_AT) -> DataFrame:
+    """Copies of every book ordered before ``at``, and those expected in the four weeks after, to plan restocking."""
+    return forecast_demand(inputs.book_orders(spark, source_dir), at)
+
+
 def books_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pair of books that share an order, and how much more often than chance (``lift``).
 
@@ -143,3 +170,11 @@ BOOKS_ORDERED_TOGETHER_SQL = """
            orders_together * (SELECT count(DISTINCT order_id) FROM h) / (a.orders * b.orders) AS lift
     FROM p JOIN s a ON a.book = book_a JOIN s b ON b.book = book_b
 """
+
+BOOK_DEMAND_FORECAST_SQL = f"""
+    WITH c AS (
+        SELECT book_id, copies, ceil((1780272000 - t) / 2419200.0) AS age FROM ({_COPIES}) WHERE t < 1780272000)
+    SELECT book_id, CAST(sum(copies) AS BIGINT) AS ordered,
+           greatest(coalesce(sum(copies) FILTER (WHERE age <= 3), 0) / least(max(age), 3), 0.0)::DOUBLE AS forecast
+    FROM c GROUP BY book_id
+"""

@@ -31,6 +31,7 @@ CASES = {
     "weekly_bestsellers": (demand.weekly_bestsellers, demand.WEEKLY_BESTSELLERS_SQL),
     "book_stock_alerts": (demand.book_stock_alerts, demand.BOOK_STOCK_ALERTS_SQL),
     "books_ordered_together": (demand.books_ordered_together, demand.BOOKS_ORDERED_TOGETHER_SQL),
+    "book_demand_forecast": (demand.book_demand_forecast, demand.BOOK_DEMAND_FORECAST_SQL),
     "sales_star_schema": (star_schema.sales_star_schema, star_schema.SALES_STAR_SCHEMA_SQL),
     "user_current_state": (users.user_current_state, users.USER_CURRENT_STATE_SQL),
     "user_history": (users.user_history, users.USER_HISTORY_SQL),

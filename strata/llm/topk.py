@@ -139,16 +139,22 @@ def _resolved(wanted: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
                 ids, y = unpack(r["ids"], r["data"])
                 order = np.argsort(ids, kind="stable")
                 ids, y = ids[order], y[order]
-                chosen: dict[int, list] = {}
+                vectors, chosen, whole = {}, {}, set()
                 for w in r["wanted"]:  # one entry for each slice that has something to add
-                    chosen.setdefault(w["query_id"], []).append(w)
+                    vectors[w["query_id"]] = w["query"]
+                    chosen.setdefault(w["query_id"], []).extend(w["vec_ids"])
+                    if w["whole"]:
+                        whole.add(w["query_id"])
                 found = []
-                for query, entries in chosen.items():
-                    if any(w["whole"] for w in entries):
-                        rows = np.flatnonzero(ids != query)
-                    else:
-                        rows = np.flatnonzero(np.isin(ids, np.concatenate([w["vec_ids"] for w in entries])))
-                    scores = _scores(np.array([entries[0]["query"]]), y[rows])
+                if whole:
+                    ask = np.array(sorted(whole))
+                    other = ask[:, None] != ids
+                    scores = _scores(np.array([vectors[q] for q in ask.tolist()]), y)
+                    q, c = np.nonzero(_best(np.where(other, scores, _LOWEST), k) & other)
+                    found.append((ask[q], ids[c], scores[q, c]))
+                for query in chosen.keys() - whole:
+                    rows = np.flatnonzero(np.isin(ids, chosen[query]))
+                    scores = _scores(np.array([vectors[query]]), y[rows])
                     best = _best(scores, k)[0]
                     found.append((np.full(best.sum(), query), ids[rows][best], scores[0][best]))
                 columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)]
